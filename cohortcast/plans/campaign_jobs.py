@@ -166,3 +166,92 @@ def brussels_list_rows(spark: SparkSession, data_dir: str, as_of: date | str = R
 def wallonia_list_rows(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
     """The Wallonia eBox and paper lists: channel, member_id."""
     return _region_lists(spark, data_dir, WALLONIA, as_of)
+
+
+# -- jobs that write -----------------------------------------------------------
+
+def run_root(spark: SparkSession, label: str) -> str:
+    """A fresh output folder for one job run under the shared folder."""
+    import uuid
+    from cohortcast.session import scratch_path
+    return scratch_path(spark, "cohortcast", f"{label}-{uuid.uuid4().hex}")
+
+
+def write_campaign(run: CampaignRun, output_root: str, regions=None) -> DataFrame:
+    """Compute the run's lists once, write one folder per list, return the stored rows.
+
+    Output: campaign_month, region, channel, member_id (read from the stored table).
+    """
+    from cohortcast.config import CHANNELS
+    from cohortcast.sinks.lists import materialize, write_send_lists
+    regions = regions or [r.name for r in run.spec.regions]
+    lists = run.send_lists()
+    if set(regions) != {r.name for r in run.spec.regions}:
+        lists = lists.where(F.col("region").isin(*regions))
+    stored = materialize(lists, "send-lists")
+    write_send_lists(stored, output_root, run.runs.campaign_months, list(regions), list(CHANNELS))
+    return stored
+
+
+def run_campaign(spark: SparkSession, data_dir: str, output_root: str, as_of: date | str = RUN_DATE,
+                 unread_scope: str = "all") -> tuple[DataFrame, DataFrame]:
+    """The monthly run: write the four lists under ``output_root``; return (lists, validation summary)."""
+    run = campaign_run(spark, data_dir, as_of, unread_scope)
+    stored = write_campaign(run, output_root)
+    return stored.drop("campaign_month"), run.validation_summary().drop("campaign_month")
+
+
+def campaign_send_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly run for both regions, written as one CSV folder per list; returns the list rows."""
+    lists, summary = run_campaign(spark, data_dir, run_root(spark, "campaign"))
+    return lists
+
+
+def _region_run(spark: SparkSession, data_dir: str, rule, as_of) -> tuple[DataFrame, DataFrame]:
+    run = campaign_run(spark, data_dir, as_of)
+    stored = write_campaign(run, run_root(spark, rule.name.lower()), regions=[rule.name])
+    summary = run.validation_summary().where(F.col("region") == rule.name).drop("campaign_month")
+    return stored.select("channel", "member_id"), summary
+
+
+def brussels_send_lists(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
+    """The Brussels run on its own: writes its two lists, returns channel, member_id."""
+    lists, _ = _region_run(spark, data_dir, BRUSSELS, as_of)
+    return lists
+
+
+def wallonia_send_lists(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
+    """The Wallonia run on its own: writes its two lists, returns channel, member_id."""
+    lists, _ = _region_run(spark, data_dir, WALLONIA, as_of)
+    return lists
+
+
+def delivery_manifest(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
+    """After a run, each expected list with whether it was written and its number of members."""
+    from cohortcast.config import CHANNELS, REGIONS
+    from cohortcast.functions.periods import run_calendar
+    from cohortcast.sinks.lists import delivery_manifest as manifest
+    root = run_root(spark, "manifest")
+    run_campaign(spark, data_dir, root, as_of)
+    month = run_calendar(as_of).campaign_month
+    return manifest(spark, root, month, [r.name for r in REGIONS], list(CHANNELS))
+
+
+def write_send_list_files(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                          as_of: date | str = RUN_DATE) -> DataFrame:
+    """Write the run's lists under ``output_root`` and read every list folder back: list_name, member_id."""
+    from cohortcast.sinks.lists import read_send_lists
+    root = output_root or run_root(spark, "lists")
+    run_campaign(spark, data_dir, root, as_of)
+    return read_send_lists(spark, root)
+
+
+def publish_send_lists_table(spark: SparkSession, data_dir: str, location: str | None = None,
+                             as_of: date | str = RUN_DATE) -> DataFrame:
+    """Publish the month's lists as a month-partitioned table; returns the table read back."""
+    from cohortcast.functions.periods import run_calendar
+    from cohortcast.sinks.lists import publish_month, read_published
+    location = location or run_root(spark, "published")
+    run = campaign_run(spark, data_dir, as_of)
+    publish_month(run.send_lists(), location, run_calendar(as_of).campaign_month)
+    return read_published(spark, location)
