@@ -96,19 +96,22 @@ def unread_reminders(mailbox: DataFrame, runs: RunSet, settings: CampaignSetting
     return tagged.where(F.col("member_id").isNotNull()).distinct()
 
 
-def unread_reminder_months(mailbox: DataFrame, first_data_month: datetime, last_data_end: datetime,
+def unread_reminder_months(mailbox: DataFrame, first_data_month: datetime | None, last_data_end: datetime,
                            settings: CampaignSettings) -> DataFrame:
     """Distinct (data month, canonical id) of unread reminders over a span of months.
 
+    ``first_data_month`` None reaches back to the start of the history.
     Output: data_month (date, first day), member_id.
     """
     received = F.col("received_ts")
-    rows = mailbox.where(
-        (F.col("org") == settings.org) & (F.col("is_read") == 0)
-        & (F.col("notify_status") == "DELIVERED")
-        & F.col("doc_name").startswith(settings.reminder_prefix)
-        & (received >= ts_lit(first_data_month)) & (received <= ts_lit(last_data_end))
-        & (received <= _end_of_month_second(received)))
+    cond = ((F.col("org") == settings.org) & (F.col("is_read") == 0)
+            & (F.col("notify_status") == "DELIVERED")
+            & F.col("doc_name").startswith(settings.reminder_prefix)
+            & (received <= ts_lit(last_data_end))
+            & (received <= _end_of_month_second(received)))
+    if first_data_month is not None:
+        cond = cond & (received >= ts_lit(first_data_month))
+    rows = mailbox.where(cond)
     return (rows.select(F.trunc(F.to_date(received), "month").alias("data_month"),
                         canonical_id("recipient_id").alias("member_id"))
             .where(F.col("member_id").isNotNull()).distinct())
