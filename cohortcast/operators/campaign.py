@@ -21,9 +21,9 @@ those in the region's base.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,20 +45,72 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 class CampaignRun:
-    """All stages of the campaign for a set of run dates (one month or a backfill)."""
+    """All stages of the campaign for a set of run dates (one month or a backfill).
+
+    Every region is computed in the same pass: one roll-up of member rows with
+    a column per region rule, one aggregate of the workbook ids with a flag per
+    region folder, one join with the active readers. Rows fan out over the
+    regions (a short, fixed list) only once they are per member. Per-region
+    views (``eligible(rule)``, ``base(rule)`` ...) are filters of those shared
+    stages, so any plan mixing them reuses the same exchanges.
+    """
 
     def __init__(self, tables: CampaignTables, runs: RunSet, spec: RunSpec):
         self.tables, self.runs, self.spec = tables, runs, spec
-        s = spec.settings
-        self.active = elig.active_affiliations(tables.members, runs, s)
-        self.opt_outs = elig.opt_out_ids(tables.signals, s)
-        self.coverage_keys = elig.coverage_by_member(tables.coverage, s)
-        self.id_cells = pop.workbook_id_cells(tables.population_cells)
-        self.unread = mbox.unread_reminders(tables.mailbox, runs, s)
-        if runs.single:
-            self.readers = mbox.active_readers(tables.mailbox, runs, s)
-        else:
-            self.readers = mbox.reader_last_reads(tables.mailbox, runs, s)
+
+    # Stages are built on first use, so a job pays only for the stages it reads.
+
+    @cached_property
+    def active(self) -> DataFrame:
+        return elig.active_affiliations(self.tables.members, self.runs, self.spec.settings)
+
+    @cached_property
+    def opt_outs(self) -> DataFrame:
+        return elig.opt_out_ids(self.tables.signals, self.spec.settings)
+
+    @cached_property
+    def coverage_keys(self) -> DataFrame:
+        return elig.coverage_by_member(self.tables.coverage, self.spec.settings)
+
+    @cached_property
+    def id_cells(self) -> DataFrame:
+        return pop.workbook_id_cells(self.tables.population_cells)
+
+    @cached_property
+    def unread(self) -> DataFrame:
+        return mbox.unread_reminders(self.tables.mailbox, self.runs, self.spec.settings)
+
+    @cached_property
+    def readers(self) -> DataFrame:
+        """One run: distinct reader ids. Several runs: each id's latest qualifying read."""
+        if self.runs.single:
+            return mbox.active_readers(self.tables.mailbox, self.runs, self.spec.settings)
+        return mbox.reader_last_reads(self.tables.mailbox, self.runs, self.spec.settings)
+
+    @cached_property
+    def eligible_wide(self) -> DataFrame:
+        rollup = elig.member_rollup(self.active, self.spec.regions)
+        return elig.eligible_by_region(rollup, self.coverage_keys, self.opt_outs, self.spec.regions)
+
+    @cached_property
+    def targets(self) -> DataFrame:
+        return self._targets()
+
+    @cached_property
+    def matched_all(self) -> DataFrame:
+        return self._matched()
+
+    @cached_property
+    def base_all(self) -> DataFrame:
+        return self._base()
+
+    @cached_property
+    def cohort_all(self) -> DataFrame:
+        return self._cohort_with_readers()
+
+    @cached_property
+    def paper_all(self) -> DataFrame:
+        return self._paper()
 
     @property
     def spark(self) -> SparkSession:
@@ -70,77 +122,125 @@ class CampaignRun:
                 return r
         raise KeyError(name)
 
-    # -- per-region stages -------------------------------------------------
+    def _region_array(self, *per_rule) -> Column:
+        """An array with one struct per region, built by ``per_rule(i, rule)`` callables."""
+        return F.array(*[F.struct(F.lit(rule.name).alias("region"), *[f(i, rule) for f in per_rule])
+                         for i, rule in enumerate(self.spec.regions)])
+
+    def _in_region_provinces(self) -> Column:
+        cond = F.lit(False)
+        for rule in self.spec.regions:
+            cond = cond | ((F.col("region") == rule.name) & F.col("province").isin(*rule.provinces))
+        return cond
+
+    # -- shared stages -------------------------------------------------------
+
+    def _targets(self) -> DataFrame:
+        """Distinct canonical ids of the workbooks, with one flag per region folder."""
+        ids = self.id_cells.where(F.col("member_id").isNotNull())
+        flags = [F.max(F.col("pop_folder") == rule.population_folder).alias(f"t{i}")
+                 for i, rule in enumerate(self.spec.regions)]
+        return ids.groupBy("member_id").agg(*flags)
+
+    def _matched(self) -> DataFrame:
+        """Target ids matched with eligible members by id text, one row per region (before province and opt-out tests).
+
+        Output: campaign_month, region, member_id, province, coverage_code, birth_ymd, opt_out.
+        """
+        wide = self.eligible_wide.withColumnRenamed("member_key", "member_id")
+        joined = self.targets.join(wide, "member_id", "inner")
+        per_region = self._region_array(lambda i, r: F.col(f"t{i}").alias("targeted"),
+                                        lambda i, r: F.col(f"r{i}").alias("e"))
+        rows = joined.select("campaign_month", "member_id", "opt_out", F.explode(per_region).alias("x"))
+        rows = rows.where(F.col("x.targeted") & F.col("x.e").isNotNull())
+        return rows.select("campaign_month", F.col("x.region").alias("region"), "member_id",
+                           F.col("x.e.province").alias("province"), F.col("x.e.coverage_code").alias("coverage_code"),
+                           F.col("x.e.birth_ymd").alias("birth_ymd"), "opt_out")
+
+    def _base(self) -> DataFrame:
+        kept = self.matched_all.where(self._in_region_provinces() & (F.col("opt_out") == 0))
+        return kept.select("campaign_month", "region", "member_id", "province", "birth_ymd",
+                           birth_month("birth_ymd").alias("birth_month"), "coverage_code")
+
+    def _cohort_with_readers(self) -> DataFrame:
+        """Cohort members of every region with their reader flag: campaign_month, region, member_id, is_reader."""
+        b = self.base_all
+        cohort = b.where(F.col("birth_month") == self.runs.data_month_number(F.col("campaign_month")))
+        cohort = cohort.select("campaign_month", "region", "member_id")
+        if self.runs.single:
+            flags = self.readers.select("member_id", F.lit(True).alias("_r"))
+            joined = cohort.join(flags, "member_id", "left")
+            is_reader = F.col("_r").isNotNull()
+        else:
+            joined = cohort.join(self.readers, "member_id", "left")
+            lookback = self.runs.attr(F.col("campaign_month"), "lookback_start")
+            is_reader = F.coalesce(F.col("last_read") >= lookback, F.lit(False))
+        return joined.select("campaign_month", "region", "member_id", is_reader.alias("is_reader"))
+
+    def _unread_all_regions(self) -> DataFrame:
+        """Every unread reminder recipient once per region: campaign_month, region, member_id."""
+        regions = F.array(*[F.lit(r.name) for r in self.spec.regions])
+        return self.unread.select("campaign_month", F.explode(regions).alias("region"), "member_id")
+
+    def _unread_by_region(self) -> DataFrame:
+        """The unread follow-up of each region's paper list, in the run's scope."""
+        rows = self._unread_all_regions()
+        if self.spec.unread_scope == "base":
+            rows = rows.join(self.base_all.select("campaign_month", "region", "member_id"),
+                             ["campaign_month", "region", "member_id"], "left_semi")
+        return rows
+
+    def _paper(self) -> DataFrame:
+        cohort_part = (self.cohort_all.where(~F.col("is_reader"))
+                       .select("campaign_month", "region", "member_id", F.lit(True).alias("c"), F.lit(False).alias("u")))
+        unread_part = self._unread_by_region().select("campaign_month", "region", "member_id",
+                                                      F.lit(False).alias("c"), F.lit(True).alias("u"))
+        return (cohort_part.unionByName(unread_part)
+                .groupBy("campaign_month", "region", "member_id")
+                .agg(F.max("c").alias("from_cohort"), F.max("u").alias("from_unread")))
+
+    # -- per-region views ------------------------------------------------------
 
     def eligible(self, rule: RegionRule) -> DataFrame:
-        return elig.eligible_members(rule, self.active, self.coverage_keys, self.opt_outs)
+        return elig.eligible_members(self.spec.regions, rule, self.eligible_wide)
 
     def population(self, rule: RegionRule) -> DataFrame:
-        return pop.target_population(self.id_cells, rule.population_folder)
+        i = self.spec.regions.index(rule)
+        return self.targets.where(F.col(f"t{i}")).select("member_id")
 
     def matched(self, rule: RegionRule) -> DataFrame:
-        """Target ids matched with eligible members by id text (before province and opt-out tests)."""
-        eligible = self.eligible(rule).withColumnRenamed("member_key", "member_id")
-        return self.population(rule).join(eligible, "member_id", "inner")
+        """Output: campaign_month, member_id, province, coverage_code, birth_ymd, opt_out."""
+        return self.matched_all.where(F.col("region") == rule.name).drop("region")
 
     def base(self, rule: RegionRule) -> DataFrame:
         """Output: campaign_month, member_id, province, birth_ymd, birth_month, coverage_code."""
-        m = self.matched(rule)
-        kept = m.where(F.col("province").isin(*rule.provinces) & (F.col("opt_out") == 0))
-        return kept.select("campaign_month", "member_id", "province", "birth_ymd",
-                           birth_month("birth_ymd").alias("birth_month"), "coverage_code")
+        return self.base_all.where(F.col("region") == rule.name).drop("region")
 
     def cohort(self, rule: RegionRule) -> DataFrame:
-        b = self.base(rule)
-        return b.where(F.col("birth_month") == self.runs.data_month_number(F.col("campaign_month")))
-
-    def _reader_join(self, df: DataFrame, how: str) -> DataFrame:
-        """Semi or anti join of (campaign_month, member_id) rows with the active readers."""
-        if self.runs.single:
-            return df.join(self.readers, "member_id", how)
-        r = self.readers.alias("r")
-        lookback = self.runs.attr(F.col("l.campaign_month"), "lookback_start")
-        cond = (F.col("l.member_id") == F.col("r.member_id")) & (F.col("r.last_read") >= lookback)
-        return df.alias("l").join(r, cond, how).select("l.*")
+        return self.cohort_all.where(F.col("region") == rule.name).select("campaign_month", "member_id")
 
     def ebox_list(self, rule: RegionRule) -> DataFrame:
         """Output: campaign_month, region, member_id."""
-        hits = self._reader_join(self.cohort(rule).select("campaign_month", "member_id"), "left_semi")
-        return hits.select("campaign_month", F.lit(rule.name).alias("region"), "member_id")
+        return (self.cohort_all.where((F.col("region") == rule.name) & F.col("is_reader"))
+                .select("campaign_month", "region", "member_id"))
 
     def no_ebox(self, rule: RegionRule) -> DataFrame:
         """Cohort members who are not active readers. Output: campaign_month, member_id."""
-        return self._reader_join(self.cohort(rule).select("campaign_month", "member_id"), "left_anti")
-
-    def unread_part(self, rule: RegionRule) -> DataFrame:
-        if self.spec.unread_scope == "all":
-            return self.unread
-        in_base = self.base(rule).select("campaign_month", "member_id")
-        return self.unread.join(in_base, ["campaign_month", "member_id"], "left_semi")
+        return (self.cohort_all.where((F.col("region") == rule.name) & ~F.col("is_reader"))
+                .select("campaign_month", "member_id"))
 
     def paper_list(self, rule: RegionRule) -> DataFrame:
         """Output: campaign_month, region, member_id, from_cohort, from_unread."""
-        cohort_part = self.no_ebox(rule).select("campaign_month", "member_id",
-                                                F.lit(True).alias("c"), F.lit(False).alias("u"))
-        unread_part = self.unread_part(rule).select("campaign_month", "member_id",
-                                                    F.lit(False).alias("c"), F.lit(True).alias("u"))
-        both = cohort_part.unionByName(unread_part)
-        return (both.groupBy("campaign_month", "member_id")
-                .agg(F.max("c").alias("from_cohort"), F.max("u").alias("from_unread"))
-                .select("campaign_month", F.lit(rule.name).alias("region"), "member_id",
-                        "from_cohort", "from_unread"))
+        return self.paper_all.where(F.col("region") == rule.name)
 
     # -- all regions -------------------------------------------------------
 
     def send_lists(self) -> DataFrame:
         """Every list entry. Output: campaign_month, region, channel, member_id."""
-        frames = []
-        for rule in self.spec.regions:
-            frames.append(self.ebox_list(rule).select("campaign_month", "region",
-                                                      F.lit(EBOX).alias("channel"), "member_id"))
-            frames.append(self.paper_list(rule).select("campaign_month", "region",
-                                                       F.lit(PAPER).alias("channel"), "member_id"))
-        return union_all(frames)
+        ebox = (self.cohort_all.where(F.col("is_reader"))
+                .select("campaign_month", "region", F.lit(EBOX).alias("channel"), "member_id"))
+        paper = self.paper_all.select("campaign_month", "region", F.lit(PAPER).alias("channel"), "member_id")
+        return ebox.unionByName(paper)
 
     def run_grid(self) -> DataFrame:
         """(campaign_month, region) of every run and region: a parameter-sized frame."""
@@ -152,24 +252,21 @@ class CampaignRun:
     def validation_summary(self) -> DataFrame:
         """Per run and region: base, opted_out, ebox_send, paper_send, no_ebox, not_read.
 
-        One aggregation over a tagged union of the stages, so a single job
-        counts everything; shared stages are computed once.
+        One aggregation over a tagged union of the shared stages, so a single
+        job counts everything.
         """
-        tagged = []
-        for rule in self.spec.regions:
-            name = F.lit(rule.name).alias("region")
-
-            def tag(df: DataFrame, metric: str) -> DataFrame:
-                return df.select("campaign_month", name, F.lit(metric).alias("metric"))
-
-            tagged += [
-                tag(self.base(rule), "base"),
-                tag(self.matched(rule).where(F.col("opt_out") == 1), "opted_out"),
-                tag(self.ebox_list(rule), "ebox_send"),
-                tag(self.paper_list(rule), "paper_send"),
-                tag(self.no_ebox(rule), "no_ebox"),
-                tag(self.unread, "not_read"),
-            ]
+        def tag(df: DataFrame, metric: str) -> DataFrame:
+            return df.select("campaign_month", "region", F.lit(metric).alias("metric"))
+
+        cohort = self.cohort_all.select("campaign_month", "region",
+                                        F.when(F.col("is_reader"), "ebox_send").otherwise("no_ebox").alias("metric"))
+        tagged = [
+            tag(self.base_all, "base"),
+            tag(self.matched_all.where(F.col("opt_out") == 1), "opted_out"),
+            cohort,
+            tag(self.paper_all, "paper_send"),
+            tag(self._unread_all_regions(), "not_read"),
+        ]
         counts = (union_all(tagged).groupBy("campaign_month", "region")
                   .agg(*[F.count_if(F.col("metric") == m).alias(m) for m in SUMMARY_METRICS]))
         out = self.run_grid().join(counts, ["campaign_month", "region"], "left")

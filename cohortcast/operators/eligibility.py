@@ -86,7 +86,8 @@ def coverage_by_member(coverage: DataFrame, settings: CampaignSettings) -> DataF
     """One row per trimmed member key with coverage rows.
 
     ``strict_ok``: some code passes the text test; ``lenient_ok``: some code
-    passes it or is NULL; ``first_code``: the smallest passing code.
+    passes it or is NULL; ``has_null_code``: some code is NULL; ``first_code``:
+    the smallest passing code.
     """
     code = F.col("coverage_code")
     passing = coverage_passes(code, settings)
@@ -95,69 +96,90 @@ def coverage_by_member(coverage: DataFrame, settings: CampaignSettings) -> DataF
             .groupBy("member_key")
             .agg(F.max(F.coalesce(passing, F.lit(False))).alias("strict_ok"),
                  F.max(F.coalesce(passing, F.lit(False)) | code.isNull()).alias("lenient_ok"),
+                 F.max(code.isNull()).alias("has_null_code"),
                  F.min(F.when(passing, code)).alias("first_code")))
 
 
-def _flag_opt_out(eligible: DataFrame, opt_outs: DataFrame) -> DataFrame:
-    flagged = opt_outs.select("member_key", F.lit(1).alias("_opt"))
-    return (eligible.join(flagged, "member_key", "left")
-            .withColumn("opt_out", F.coalesce(F.col("_opt"), F.lit(0)))
-            .drop("_opt"))
+ELIGIBLE_COLUMNS = ["campaign_month", "member_key", "province", "coverage_code", "birth_ymd", "opt_out"]
 
 
-ELIGIBLE_COLUMNS = ["campaign_month", "member_key", "province", "coverage_code", "birth_ymd", "opt_out"]
+def _rule_tag(index: int) -> str:
+    return f"r{index}"
 
 
-def eligible_members_collapsed(active: DataFrame, coverage_keys: DataFrame, opt_outs: DataFrame) -> DataFrame:
-    """Brussels rule: one row per eligible member of any province.
+def member_rollup(active: DataFrame, rules: tuple[RegionRule, ...]) -> DataFrame:
+    """One row per (campaign_month, member_key) with what every region's rule needs, in one aggregation.
 
-    Kept pairs are the member's rows with each coverage row whose code passes
-    or is NULL (a member without coverage rows pairs with a NULL code). Province
-    is the first non-null province, coverage code the first non-null code and
-    birth date the first non-null birth date, each on its own, in
-    (province, coverage_code, birth_ymd) order with nulls first.
+    Per-column rules (Brussels) need the smallest province and the first
+    non-null birth date in (province, birth_ymd) order with nulls first; the
+    coverage code is the same for every member row of a key, so it plays no
+    part here. Whole-row rules (Wallonia) need the first row in (province,
+    birth_ymd) order among rows in the region's provinces. Output:
+    campaign_month, member_key, min_province, first_birth, and ``r{i}_first``
+    (struct p, has_birth, b) per whole-row rule.
     """
     prov, birth = F.col("province"), F.col("birth_ymd")
-    members = (active.groupBy("campaign_month", "member_key")
-               .agg(F.min(prov).alias("province"),
-                    # Rows with a NULL province sort first; the code is the same for all rows.
-                    F.min_by(birth, F.when(birth.isNotNull(), F.struct(prov.isNotNull(), prov, birth)))
-                    .alias("birth_ymd")))
-    joined = members.join(coverage_keys, "member_key", "left")
-    kept = joined.where(F.col("lenient_ok").isNull() | F.col("lenient_ok"))
-    eligible = kept.select("campaign_month", "member_key", "province",
-                           F.col("first_code").alias("coverage_code"), "birth_ymd")
-    return _flag_opt_out(eligible, opt_outs).select(*ELIGIBLE_COLUMNS)
-
-
-def eligible_members_ranked(active: DataFrame, coverage_keys: DataFrame, opt_outs: DataFrame,
-                            provinces: tuple[int, ...]) -> DataFrame:
-    """Wallonia rule: one whole row per eligible member in the given provinces.
-
-    The province test runs on member rows first. Kept pairs need a non-null
-    passing code; the member's row is the first kept pair in
-    (province, coverage_code, birth_ymd) order with nulls first.
+    aggs = [F.min(prov).alias("min_province"),
+            F.min_by(birth, F.when(birth.isNotNull(), F.struct(prov.isNotNull(), prov, birth)))
+            .alias("first_birth")]
+    for i, rule in enumerate(rules):
+        if not rule.collapse_per_column:
+            row = F.struct(prov.alias("p"), birth.isNotNull().alias("has_birth"), birth.alias("b"))
+            aggs.append(F.min(F.when(prov.isin(*rule.provinces), row)).alias(f"{_rule_tag(i)}_first"))
+    return active.groupBy("campaign_month", "member_key").agg(*aggs)
+
+
+def eligible_by_region(rollup: DataFrame, coverage_keys: DataFrame, opt_outs: DataFrame,
+                       rules: tuple[RegionRule, ...]) -> DataFrame:
+    """Every region's eligibility of each member key, side by side.
+
+    Output: campaign_month, member_key, opt_out, and per rule ``r{i}`` a struct
+    (province, coverage_code, birth_ymd) that is NULL when the member is not
+    eligible under that rule.
+
+    Brussels-style rules: kept pairs are the member's rows with each coverage
+    row whose code passes or is NULL, or a NULL code when the member has no
+    coverage row. Wallonia-style rules: kept pairs need a non-null passing code
+    and a row in the region's provinces. In both, every member row of a key
+    meets the same coverage rows, so the first kept pair's code is the
+    smallest passing code.
     """
-    prov, birth = F.col("province"), F.col("birth_ymd")
-    first = F.min(F.struct(prov.alias("p"), birth.isNotNull().alias("has_birth"), birth.alias("b")))
-    members = (active.where(prov.isin(*provinces))
-               .groupBy("campaign_month", "member_key")
-               .agg(first.alias("first")))
-    kept = members.join(coverage_keys.where(F.col("strict_ok")), "member_key", "inner")
-    eligible = kept.select("campaign_month", "member_key", F.col("first.p").alias("province"),
-                           F.col("first_code").alias("coverage_code"), F.col("first.b").alias("birth_ymd"))
-    return _flag_opt_out(eligible, opt_outs).select(*ELIGIBLE_COLUMNS)
-
-
-def eligible_members(rule: RegionRule, active: DataFrame, coverage_keys: DataFrame,
-                     opt_outs: DataFrame) -> DataFrame:
-    """The region's eligible members (per campaign month)."""
-    if rule.collapse_per_column:
-        eligible = eligible_members_collapsed(active, coverage_keys, opt_outs)
-        if rule.province_before_dedup:
-            raise ValueError("a per-column collapse tests the province after choosing the row")
-        return eligible
-    return eligible_members_ranked(active, coverage_keys, opt_outs, rule.provinces)
+    joined = rollup.join(coverage_keys, "member_key", "left")
+    flagged = opt_outs.select("member_key", F.lit(1).alias("_opt"))
+    joined = joined.join(flagged, "member_key", "left")
+    cols = [F.col("campaign_month"), F.col("member_key"), F.coalesce(F.col("_opt"), F.lit(0)).alias("opt_out")]
+    for i, rule in enumerate(rules):
+        if rule.collapse_per_column:
+            if rule.province_before_dedup:
+                raise ValueError("a per-column collapse tests the province after choosing the row")
+            if rule.missing_coverage_passes:
+                ok = F.col("lenient_ok").isNull() | F.col("lenient_ok")
+            else:
+                ok = F.coalesce(F.col("strict_ok"), F.lit(False))
+            value = F.struct(F.col("min_province").alias("province"), F.col("first_code").alias("coverage_code"),
+                             F.col("first_birth").alias("birth_ymd"))
+        else:
+            first = F.col(f"{_rule_tag(i)}_first")
+            code = F.col("first_code")
+            if rule.missing_coverage_passes:
+                ok = first.isNotNull() & (F.col("lenient_ok").isNull() | F.col("lenient_ok"))
+                # A NULL code (no coverage row, or a NULL one) sorts first in the whole row.
+                code = F.when(F.col("lenient_ok").isNull() | F.col("has_null_code"), F.lit(None)).otherwise(code)
+            else:
+                ok = first.isNotNull() & F.coalesce(F.col("strict_ok"), F.lit(False))
+            value = F.struct(first["p"].alias("province"), code.alias("coverage_code"),
+                             first["b"].alias("birth_ymd"))
+        cols.append(F.when(ok, value).alias(_rule_tag(i)))
+    return joined.select(*cols)
+
+
+def eligible_members(rules: tuple[RegionRule, ...], rule: RegionRule, wide: DataFrame) -> DataFrame:
+    """One region's eligible members from ``eligible_by_region``. Output: ELIGIBLE_COLUMNS."""
+    tag = _rule_tag(rules.index(rule))
+    return (wide.where(F.col(tag).isNotNull())
+            .select("campaign_month", "member_key", F.col(f"{tag}.province").alias("province"),
+                    F.col(f"{tag}.coverage_code").alias("coverage_code"),
+                    F.col(f"{tag}.birth_ymd").alias("birth_ymd"), "opt_out"))
 
 
 def eligible_pair_counts(rule: RegionRule, active: DataFrame, coverage: DataFrame,

@@ -21,7 +21,7 @@ from cohortcast.functions.periods import RunSet
 from cohortcast.operators import eligibility as elig
 from cohortcast.operators import mailbox as mbox
 from cohortcast.operators import population as pop
-from cohortcast.operators.campaign import CampaignRun, union_all
+from cohortcast.operators.campaign import CampaignRun
 from cohortcast.sources.tables import CampaignTables
 
 # Source-system codes of the campaign in these tables: organisation, inbox
@@ -118,19 +118,19 @@ def mailbox_recipient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def ebox_send_list(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
     """Per region, cohort members who use the eBox."""
     run = campaign_run(spark, data_dir, as_of)
-    return union_all([run.ebox_list(r) for r in run.spec.regions]).select("region", "member_id")
+    return run.cohort_all.where(F.col("is_reader")).select("region", "member_id")
 
 
 def paper_send_list(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
     """Per region, cohort members without eBox use plus every unread-reminder recipient."""
     run = campaign_run(spark, data_dir, as_of)
-    return union_all([run.paper_list(r) for r in run.spec.regions]).drop("campaign_month")
+    return run.paper_all.drop("campaign_month")
 
 
 def paper_send_list_base_scope(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
     """Paper list whose unread follow-up only goes to the region's own base."""
     run = campaign_run(spark, data_dir, as_of, unread_scope="base")
-    return union_all([run.paper_list(r) for r in run.spec.regions]).drop("campaign_month")
+    return run.paper_all.drop("campaign_month")
 
 
 def campaign_send_list_rows(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
