@@ -18,11 +18,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space removed around ids: space, tab, LF, vertical tab, form feed, CR.
+WHITE_SPACE_CHARS = " \t\n\x0b\f\r"
 WHITE_SPACE_CLASS = r"[ \t\n\x0B\f\r]"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# Largest shift of the decimal point that can still give a 64-bit integer
-# beyond the mantissa's own digits (2^63 has 19 digits).
+# Zeros appended by an exponent beyond which any non-zero mantissa overflows
+# 64 bits (2^63 has 19 digits).
 _MAX_SHIFT = 20
 
 
@@ -31,8 +32,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (``F.trim`` only strips blanks)."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    """Remove leading and trailing white space (``F.trim`` alone only strips blanks)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def strip_commas(c: Column | str) -> Column:
@@ -45,36 +46,44 @@ def opt_out_key(c: Column | str) -> Column:
     return trim_ws(strip_commas(c))
 
 
+def _canonical_general(t: Column) -> Column:
+    """Exact decimal reading of trimmed text ``t`` (any sign, fraction or exponent)."""
+    sign = F.regexp_extract(t, r"^([+-]?)", 1)
+    int_part = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
+    frac_part = F.regexp_extract(t, r"^[+-]?[0-9]*[.]?([0-9]*)", 1)
+    exp_text = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
+    parts = F.struct(sign.alias("sign"), int_part.alias("ip"), F.concat(int_part, frac_part).alias("dg"),
+                     exp_text.alias("et"))
+
+    def value(p: Column) -> Column:
+        # Exponent as an int; absurdly long exponents saturate instead of failing.
+        exponent = F.coalesce(
+            F.when(p["et"] == "", F.lit(0)).otherwise(p["et"].try_cast("int")),
+            F.when(p["et"].startswith("-"), F.lit(-1_000_000)).otherwise(F.lit(1_000_000)))
+        point = F.length(p["ip"]) + exponent          # digits before the decimal point
+        # Shifting the point right pads with zeros; more than the mantissa plus
+        # _MAX_SHIFT digits overflows 64 bits whatever the digits are (unless all zero).
+        whole = F.when(point <= 0, F.lit("0")).otherwise(
+            F.rpad(p["dg"], F.least(point, F.length(p["dg"]) + F.lit(_MAX_SHIFT + 1)), F.lit("0")))
+        return F.concat(p["sign"], whole).try_cast("bigint").cast("string")
+
+    return F.when(t.rlike(NUMBER_PATTERN), F.transform(F.array(parts), value)[0])
+
+
 def canonical_id(c: Column | str) -> Column:
     """Canonical member id of a text id, or NULL when it is not a number.
 
     ' 007 ' -> '7', '+5' -> '5', '12.9' -> '12', '-12.9' -> '-12', '1e3' -> '1000',
     '10000000137.0' -> '10000000137'; 'n/a', '1,234', '0x1F', 'NaN', 'inf', '' and
     values beyond the 64-bit range -> NULL.
+
+    Plain digit ids (the common case) take a cast; anything else is read
+    exactly by ``_canonical_general``, with the trimmed text bound once.
     """
     t = trim_ws(_col(c).cast("string"))
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    int_part = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    frac_part = F.regexp_extract(t, r"^[+-]?[0-9]*[.]?([0-9]*)", 1)
-    exp_text = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1)
-    # Exponent as an int; absurdly long exponents saturate instead of failing.
-    exponent = (
-        F.when(exp_text == "", F.lit(0))
-        .when(exp_text.try_cast("int").isNotNull(), exp_text.try_cast("int"))
-        .when(exp_text.startswith("-"), F.lit(-1_000_000))
-        .otherwise(F.lit(1_000_000))
-    )
-    digits = F.concat(int_part, frac_part)
-    point = F.length(int_part) + exponent          # digits before the decimal point
-    n = F.length(digits)
-    whole = (
-        F.when(digits.rlike("^0*$"), F.lit("0"))
-        .when(point <= 0, F.lit("0"))
-        .when(point <= n, F.substring(digits, F.lit(1), point))
-        .when(point - n <= _MAX_SHIFT, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-    )
-    integer = F.concat(sign, whole).try_cast("bigint")
-    return F.when(t.rlike(NUMBER_PATTERN), integer.cast("string"))
+    plain = t.rlike(r"^[0-9]{1,18}$")
+    general = F.transform(F.array(t), _canonical_general)[0]
+    return F.when(plain, t.cast("bigint").cast("string")).otherwise(general)
 
 
 def number_cell_id(c: Column | str) -> Column:

@@ -23,10 +23,9 @@ def _path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``{root}/{name}.parquet`` with the declared schema (no inference), one column per field."""
+    """Read ``{root}/{name}.parquet`` with the declared schema: no inference, the reader casts at entry."""
     schema = schema or schemas.TABLES[name]
-    raw = spark.read.schema(schema).parquet(_path(root, name))
-    return cast_to(raw, schema)
+    return spark.read.schema(schema).parquet(_path(root, name))
 
 
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
