@@ -1,8 +1,8 @@
 """Stored objects read as whole UTF-8 texts, one row per object.
 
 Works on any Hadoop file system path or glob (local, HDFS, object stores with
-their connector); each object is read by one task, so many objects read in
-parallel.
+their connector). Objects are read with the binary-file source, so an empty
+object still gives a row (with empty text), and many objects read in parallel.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 def scan_text_objects(spark: SparkSession, uri: str | list[str]) -> DataFrame:
     """Every object under ``uri`` (path, glob or list): object_path, object_name, bytes, text."""
-    df = spark.read.text(uri, wholetext=True)
-    return df.select(F.col("_metadata.file_path").alias("object_path"),
-                     F.col("_metadata.file_name").alias("object_name"),
-                     F.col("_metadata.file_size").alias("bytes"),
-                     F.col("value").alias("text"))
+    df = spark.read.format("binaryFile").load(uri)
+    return df.select(F.col("path").alias("object_path"),
+                     F.element_at(F.split(F.col("path"), "/"), -1).alias("object_name"),
+                     F.col("length").alias("bytes"),
+                     F.decode(F.col("content"), "UTF-8").alias("text"))
