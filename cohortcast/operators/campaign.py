@@ -276,36 +276,47 @@ class CampaignRun:
     def stage_counts(self) -> DataFrame:
         """Rows and distinct ids after each stage, per run and region.
 
-        ``eligible_rows`` counts kept (member row x coverage row) pairs before
-        one row per member, computed from per-key counts without building pairs.
+        Each shared stage is aggregated once for all regions (its rows are
+        already one per member and region, so rows and ids come from one
+        count); ``eligible_rows`` counts kept (member row x coverage row) pairs
+        before one row per member, from per-key counts without building pairs.
         """
-        s = self.spec.settings
-        id_rows, pair_counts = [], []
-        for rule in self.spec.regions:
-            name = F.lit(rule.name).alias("region")
-
-            def tag(df: DataFrame, stage: str, col: str = "member_id") -> DataFrame:
-                return df.select("campaign_month", name, F.lit(stage).alias("stage"), F.col(col).alias("id"))
-
-            pop_rows = self.population(rule).select(self.runs_month_col(), "member_id")
-            readers = self.readers.select("member_id")
-            id_rows += [
-                tag(self.eligible(rule), "eligible", "member_key"),
-                tag(pop_rows, "population"),
-                tag(self.matched(rule), "matched"),
-                tag(self.base(rule), "base"),
-                tag(self.cohort(rule), "cohort"),
-                tag(self._readers_per_month(readers), "readers"),
-                tag(self.unread, "unread"),
-                tag(self.ebox_list(rule), "ebox"),
-                tag(self.paper_list(rule), "paper"),
-            ]
-            pairs = elig.eligible_pair_counts(rule, self.active, self.tables.coverage, s)
-            pair_counts.append(pairs.select("campaign_month", name, F.lit("eligible_rows").alias("stage"),
-                                            "rows", "ids"))
-        counted = (union_all(id_rows).groupBy("campaign_month", "region", "stage")
-                   .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids")))
-        stages = union_all([counted] + pair_counts)
+        s, rules = self.spec.settings, self.spec.regions
+        month = F.col("campaign_month")
+
+        def per_region(df: DataFrame, stage: str) -> DataFrame:
+            return (df.groupBy("campaign_month", "region")
+                    .agg(F.count(F.lit(1)).alias("rows"), F.count("member_id").alias("ids"))
+                    .select("campaign_month", "region", F.lit(stage).alias("stage"), "rows", "ids"))
+
+        def stacked(df: DataFrame, stage: str, flags: list[tuple[str, F.Column]]) -> DataFrame:
+            """One count per region from a wide stage with a condition per region."""
+            counts = df.groupBy("campaign_month").agg(*[F.count_if(c).alias(f"n{i}") for i, (_, c) in
+                                                         enumerate(flags)])
+            regions = F.array(*[F.struct(F.lit(name).alias("region"), F.col(f"n{i}").alias("n"))
+                                for i, (name, _) in enumerate(flags)])
+            return counts.select("campaign_month", F.explode(regions).alias("x")).select(
+                "campaign_month", F.col("x.region").alias("region"), F.lit(stage).alias("stage"),
+                F.col("x.n").alias("rows"), F.col("x.n").alias("ids"))
+
+        eligible = stacked(self.eligible_wide, "eligible",
+                           [(r.name, F.col(f"r{i}").isNotNull()) for i, r in enumerate(rules)])
+        population = stacked(self.targets.select(self.runs_month_col(), "*"), "population",
+                             [(r.name, F.col(f"t{i}")) for i, r in enumerate(rules)])
+        readers = self._readers_per_month(self.readers.select("member_id"))
+        shared = [
+            per_region(self.matched_all, "matched"),
+            per_region(self.base_all, "base"),
+            per_region(self.cohort_all, "cohort"),
+            per_region(self.cohort_all.where(F.col("is_reader")), "ebox"),
+            per_region(self.paper_all, "paper"),
+            per_region(self._unread_all_regions(), "unread"),
+            per_region(readers.select(month, F.explode(F.array(*[F.lit(r.name) for r in rules])).alias("region"),
+                                      "member_id"), "readers"),
+        ]
+        pairs = elig.eligible_pair_counts(rules, self.active, self.tables.coverage, s)
+        pair_counts = pairs.select("campaign_month", "region", F.lit("eligible_rows").alias("stage"), "rows", "ids")
+        stages = union_all([eligible, population] + shared + [pair_counts])
         grid = self._stage_grid()
         out = grid.join(stages, ["campaign_month", "region", "stage"], "left")
         return out.select("campaign_month", "region", "stage",

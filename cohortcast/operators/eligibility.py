@@ -182,23 +182,34 @@ def eligible_members(rules: tuple[RegionRule, ...], rule: RegionRule, wide: Data
                     F.col(f"{tag}.birth_ymd").alias("birth_ymd"), "opt_out"))
 
 
-def eligible_pair_counts(rule: RegionRule, active: DataFrame, coverage: DataFrame,
+def eligible_pair_counts(rules: tuple[RegionRule, ...], active: DataFrame, coverage: DataFrame,
                          settings: CampaignSettings) -> DataFrame:
-    """Kept (member row x coverage row) pairs before one row per member, counted without building them.
+    """Kept (member row x coverage row) pairs of every region before one row per member, without building them.
 
-    Output: campaign_month, rows (number of kept pairs), ids (distinct member keys).
+    A key's kept pairs are its counted member rows times its passing coverage
+    rows (or one NULL-code pair when it has no coverage row and missing codes
+    pass). Output: campaign_month, region, rows (kept pairs), ids (member keys with any).
     """
     code = F.col("coverage_code")
-    passing = F.coalesce(coverage_passes(code, settings), F.lit(False))
-    ok = passing | code.isNull() if rule.missing_coverage_passes else passing
-    per_key = (coverage.select(trim_ws("member_id").alias("member_key"), ok.alias("ok"))
+    strict = F.coalesce(coverage_passes(code, settings), F.lit(False))
+    per_key = (coverage.select(trim_ws("member_id").alias("member_key"), strict.alias("ok"), code.isNull().alias("nul"))
                .groupBy("member_key")
-               .agg(F.count(F.lit(1)).alias("n_cov"), F.count_if(F.col("ok")).alias("n_ok")))
-    rows = active if not rule.province_before_dedup else active.where(F.col("province").isin(*rule.provinces))
-    per_member = rows.groupBy("campaign_month", "member_key").agg(F.count(F.lit(1)).alias("n_rows"))
+               .agg(F.count(F.lit(1)).alias("n_cov"), F.count_if(F.col("ok")).alias("n_strict"),
+                    F.count_if(F.col("ok") | F.col("nul")).alias("n_lenient")))
+    row_counts = [F.count(F.lit(1)).alias("n_all")]
+    for i, rule in enumerate(rules):
+        if rule.province_before_dedup:
+            row_counts.append(F.count_if(F.col("province").isin(*rule.provinces)).alias(f"n_rows{i}"))
+    per_member = active.groupBy("campaign_month", "member_key").agg(*row_counts)
     joined = per_member.join(per_key, "member_key", "left")
-    pairs = (F.when(F.col("n_cov").isNull(), F.lit(1 if rule.missing_coverage_passes else 0))
-             .otherwise(F.col("n_ok")))
-    kept = joined.withColumn("pairs", F.col("n_rows") * pairs).where(F.col("pairs") > 0)
-    return kept.groupBy("campaign_month").agg(F.sum("pairs").alias("rows"),
-                                              F.count(F.lit(1)).alias("ids"))
+    per_rule = []
+    for i, rule in enumerate(rules):
+        n_rows = F.col(f"n_rows{i}") if rule.province_before_dedup else F.col("n_all")
+        ok = F.col("n_lenient") if rule.missing_coverage_passes else F.col("n_strict")
+        none = F.lit(1 if rule.missing_coverage_passes else 0)
+        pairs = n_rows * F.when(F.col("n_cov").isNull(), none).otherwise(ok)
+        per_rule.append(F.struct(F.lit(rule.name).alias("region"), pairs.alias("pairs")))
+    rows = joined.select("campaign_month", F.explode(F.array(*per_rule)).alias("x"))
+    rows = rows.where(F.col("x.pairs") > 0)
+    return (rows.groupBy("campaign_month", F.col("x.region").alias("region"))
+            .agg(F.sum("x.pairs").alias("rows"), F.count(F.lit(1)).alias("ids")))
