@@ -7,7 +7,9 @@ rows. ``availableNow`` processes everything that has arrived and then stops,
 which is how a scheduled run consumes the feed; a long-running deployment
 uses a processing-time trigger instead.
 
-State stays per key: one entry per member id, document id or (day, org).
+State stays per key: one entry per document id, member id or (day, org).
+Member-id sets are kept distinct batch by batch (see ``drain_distinct``), so
+a recipient with a large share of the feed never lands in one state partition.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortcast import schemas
 from cohortcast.config import CampaignSettings
@@ -73,6 +76,42 @@ def drain_append(stream: DataFrame, paths: StreamPaths) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(paths.sink)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
+def drain_distinct(stream: DataFrame, paths: StreamPaths, key: str) -> DataFrame:
+    """Run ``stream`` to the end of its input, keeping each ``key`` once; return the kept rows.
+
+    Every micro-batch is made distinct as a batch (combined map-side, so a key
+    holding a large share of the rows costs one partial row per task), rows
+    whose key an earlier batch kept are dropped with an anti-join, and the rest
+    is written under ``batch=<id>``. A replayed batch overwrites its own folder
+    and only looks at earlier batches, so a restart neither loses nor repeats
+    keys.
+    """
+    sink = paths.sink
+    columns = list(stream.columns)
+    stored = T.StructType(list(stream.schema.fields) + [T.StructField("batch", T.LongType())])
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates([key])
+        if _exists(spark, sink):
+            seen = (spark.read.schema(stored).parquet(sink)
+                    .where(F.col("batch") < epoch).select(key))
+            new = new.join(seen, key, "left_anti")
+        new.write.mode("overwrite").parquet(f"{sink}/batch={epoch}")
+
+    drain_batches(stream, paths, "append", write)
+    spark = stream.sparkSession
+    if not _exists(spark, sink):
+        return spark.createDataFrame([], T.StructType(stored.fields[:-1]))
+    return spark.read.schema(stored).parquet(sink).select(*columns)
+
+
 def drain_batches(stream: DataFrame, paths: StreamPaths, output_mode: str, handler) -> None:
     """Run ``stream`` to the end of the available input, handing each micro-batch to ``handler``."""
     query = (stream.writeStream.outputMode(output_mode)
@@ -88,9 +127,8 @@ def readers_stream(mailbox: DataFrame, paths: StreamPaths, as_of: date, settings
     since = run_calendar(as_of, settings.lookback_months).lookback_start
     ids = (mailbox.where(inbox_reads(mailbox, settings) & (F.col("read_ts") >= ts_lit(since)))
            .select(canonical_id("recipient_id").alias("member_id"))
-           .where(F.col("member_id").isNotNull())
-           .dropDuplicates(["member_id"]))
-    return drain_append(ids, paths)
+           .where(F.col("member_id").isNotNull()))
+    return drain_distinct(ids, paths, "member_id")
 
 
 def unread_reminders_stream(mailbox: DataFrame, paths: StreamPaths, as_of: date,
@@ -104,9 +142,8 @@ def unread_reminders_stream(mailbox: DataFrame, paths: StreamPaths, as_of: date,
                          & (received >= ts_lit(cal.data_start)) & (received <= ts_lit(cal.data_end))
                          & (received <= _end_of_month_second(received)))
            .select(canonical_id("recipient_id").alias("member_id"))
-           .where(F.col("member_id").isNotNull())
-           .dropDuplicates(["member_id"]))
-    return drain_append(ids, paths)
+           .where(F.col("member_id").isNotNull()))
+    return drain_distinct(ids, paths, "member_id")
 
 
 def opt_out_stream(signals: DataFrame, paths: StreamPaths, settings: CampaignSettings) -> DataFrame:
@@ -115,9 +152,8 @@ def opt_out_stream(signals: DataFrame, paths: StreamPaths, settings: CampaignSet
     A later withdrawal does not remove a key once it opted out.
     """
     keys = (signals.where((F.col("signal_id") == settings.opt_out_signal) & (F.col("inactive") == 0))
-            .select(opt_out_key("target_id").alias("member_key"))
-            .dropDuplicates(["member_key"]))
-    return drain_append(keys, paths)
+            .select(opt_out_key("target_id").alias("member_key")))
+    return drain_distinct(keys, paths, "member_key")
 
 
 def dedup_stream(mailbox: DataFrame, paths: StreamPaths) -> DataFrame:

@@ -73,3 +73,27 @@ def test_new_readers_stream_matches_batch(spark):
              .groupBy("m").agg(F.min("loaded_ts").alias("t"))
              .groupBy(F.to_date("t").alias("day")).agg(F.count(F.lit(1)).alias("new_readers")))
     assert _rows(stream_jobs.new_readers_stream(spark, folder)) == _rows(first)
+
+
+def test_member_set_stream_resumes_without_repeats(spark):
+    """Signals arrive in two files; the second run adds only keys not kept before."""
+    src = data_dir("odd")
+    signals = CampaignTables.load(spark, src).signals
+    staging = tempfile.mkdtemp(prefix="signals-")
+    feed = tempfile.mkdtemp(prefix="signal-feed-")
+    root = tempfile.mkdtemp(prefix="opt-out-stream-")
+    feed_dir = os.path.join(feed, "signals.parquet")
+    os.makedirs(feed_dir)
+    halves = {"a": signals.where("created_ts < '2024-01-01'"), "b": signals.where("created_ts >= '2024-01-01'")}
+    for part, df in halves.items():
+        df.coalesce(1).write.parquet(os.path.join(staging, part))
+    def arrive(part):
+        for f in os.listdir(os.path.join(staging, part)):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(staging, part, f), os.path.join(feed_dir, f"{part}-{f}"))
+    arrive("a")
+    first = _rows(stream_jobs.opt_out_stream(spark, feed, root=root))
+    arrive("b")
+    both = _rows(stream_jobs.opt_out_stream(spark, feed, root=root))
+    assert set(first) <= set(both) and len(both) == len(set(both))
+    assert both == _rows(campaign_jobs.opt_out_ids(spark, src))
