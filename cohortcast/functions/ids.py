@@ -101,3 +101,30 @@ def birth_month(c: Column | str) -> Column:
 def strict_id(c: Column | str) -> Column:
     """Integer text only ('12.9' -> NULL), rendered without leading zeros."""
     return F.upper(trim_ws(_col(c).cast("string")).try_cast("bigint").cast("string"))
+
+
+def flatten_id(c: Column | str, dtype) -> Column:
+    """An id that may arrive in pieces: an array of texts is concatenated, anything else cast to text; then trimmed.
+
+    ``dtype`` is the column's Spark type (from the schema), which decides the branch at plan time.
+    """
+    from pyspark.sql import types as T
+    col = _col(c)
+    text = F.array_join(col, "") if isinstance(dtype, T.ArrayType) else col.cast("string")
+    return trim_ws(text)
+
+
+def coerce_numeric(c: Column | str) -> Column:
+    """Lenient number reading: a decimal number text (after trimming) as a double, anything else NULL.
+
+    The guard matters: a bare cast would read '12d' as 12.
+    """
+    t = trim_ws(_col(c).cast("string"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def narrow_int(c: Column | str, dtype: str = "smallint") -> Column:
+    """Cast to a small integer type ('smallint' or 'tinyint'); fails on junk, as a strict cast should."""
+    if dtype not in ("smallint", "tinyint"):
+        raise ValueError("dtype must be 'smallint' or 'tinyint'")
+    return _col(c).cast(dtype)

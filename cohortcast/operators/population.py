@@ -48,3 +48,25 @@ def target_population(id_cells: DataFrame, folder: str) -> DataFrame:
     """Distinct non-null canonical ids of one folder's workbooks. Output: member_id."""
     return (id_cells.where((F.col("pop_folder") == folder) & F.col("member_id").isNotNull())
             .select("member_id").distinct())
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Upper-case every column name (trimmed), so an id header is found in any case."""
+    return df.toDF(*[c.strip().upper() for c in df.columns])
+
+
+def population_from_table(df: DataFrame, folder: str, file: str, header: str = ID_HEADER) -> DataFrame:
+    """Target ids of a population given as a table (CSV or Parquet with a header row) instead of a workbook.
+
+    Headers are compared case-insensitively and trimmed; the id column may hold
+    numbers or text. Output: pop_folder, pop_file, member_id (NULL when
+    unreadable), ready for ``target_population``.
+    """
+    from pyspark.sql import types as T
+    named = normalize_headers(df)
+    if header not in named.columns:
+        raise ValueError(f"no {header} column in {file}")
+    dtype = named.schema[header].dataType
+    value = F.col(header)
+    ids = number_cell_id(value) if isinstance(dtype, (T.FloatType, T.DoubleType)) else canonical_id(value)
+    return named.select(F.lit(folder).alias("pop_folder"), F.lit(file).alias("pop_file"), ids.alias("member_id"))

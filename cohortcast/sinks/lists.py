@@ -156,3 +156,13 @@ def read_published(spark: SparkSession, location: str) -> DataFrame:
                            T.StructField("campaign_month", T.DateType())])
     return (spark.read.schema(schema).parquet(location)
             .select("campaign_month", "region", "channel", "member_id"))
+
+
+def publish_table(df: DataFrame, uri: str, fmt: str = "parquet", mode: str = "overwrite",
+                  partition_by: list[str] | None = None) -> str:
+    """Publish ``df`` as a table at ``uri`` on any Hadoop file system (object stores with their connector)."""
+    writer = df.write.format(fmt).mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(uri)
+    return uri
