@@ -167,15 +167,7 @@ class CampaignRun:
         b = self.base_all
         cohort = b.where(F.col("birth_month") == self.runs.data_month_number(F.col("campaign_month")))
         cohort = cohort.select("campaign_month", "region", "member_id")
-        if self.runs.single:
-            flags = self.readers.select("member_id", F.lit(True).alias("_r"))
-            joined = cohort.join(flags, "member_id", "left")
-            is_reader = F.col("_r").isNotNull()
-        else:
-            joined = cohort.join(self.readers, "member_id", "left")
-            lookback = self.runs.attr(F.col("campaign_month"), "lookback_start")
-            is_reader = F.coalesce(F.col("last_read") >= lookback, F.lit(False))
-        return joined.select("campaign_month", "region", "member_id", is_reader.alias("is_reader"))
+        return self._reader_flag(cohort).select("campaign_month", "region", "member_id", "is_reader")
 
     def _unread_all_regions(self) -> DataFrame:
         """Every unread reminder recipient once per region: campaign_month, region, member_id."""
@@ -249,29 +241,49 @@ class CampaignRun:
                                T.StructField("region", T.StringType())])
         return self.spark.createDataFrame(rows, schema)
 
+    def _reader_flag(self, df: DataFrame) -> DataFrame:
+        """Add is_reader to (campaign_month, member_id, ...) rows: an equi-join with the readers."""
+        if self.runs.single:
+            flags = self.readers.select("member_id", F.lit(True).alias("_r"))
+            joined = df.join(flags, "member_id", "left")
+            return joined.withColumn("is_reader", F.col("_r").isNotNull()).drop("_r")
+        joined = df.join(self.readers, "member_id", "left")
+        lookback = self.runs.attr(F.col("campaign_month"), "lookback_start")
+        flagged = joined.withColumn("is_reader", F.coalesce(F.col("last_read") >= lookback, F.lit(False)))
+        return flagged.drop("last_read")
+
     def validation_summary(self) -> DataFrame:
         """Per run and region: base, opted_out, ebox_send, paper_send, no_ebox, not_read.
 
-        One aggregation over a tagged union of the shared stages, so a single
-        job counts everything.
+        One aggregation over the matched members with their reader and unread
+        flags, so the shared pipeline runs once. The paper list is the union of
+        the no-eBox cohort and the unread follow-up, so
+        paper_send = no_ebox + follow-up - (no-eBox cohort members who are also unread).
         """
-        def tag(df: DataFrame, metric: str) -> DataFrame:
-            return df.select("campaign_month", "region", F.lit(metric).alias("metric"))
-
-        cohort = self.cohort_all.select("campaign_month", "region",
-                                        F.when(F.col("is_reader"), "ebox_send").otherwise("no_ebox").alias("metric"))
-        tagged = [
-            tag(self.base_all, "base"),
-            tag(self.matched_all.where(F.col("opt_out") == 1), "opted_out"),
-            cohort,
-            tag(self.paper_all, "paper_send"),
-            tag(self._unread_all_regions(), "not_read"),
-        ]
-        counts = (union_all(tagged).groupBy("campaign_month", "region")
-                  .agg(*[F.count_if(F.col("metric") == m).alias(m) for m in SUMMARY_METRICS]))
-        out = self.run_grid().join(counts, ["campaign_month", "region"], "left")
+        m = self.matched_all
+        unread = self.unread.select("campaign_month", "member_id", F.lit(True).alias("_u"))
+        facts = self._reader_flag(m).join(unread, ["campaign_month", "member_id"], "left")
+        is_unread = F.col("_u").isNotNull()
+        in_base = self._in_region_provinces() & (F.col("opt_out") == 0)
+        in_cohort = in_base & (birth_month("birth_ymd") == self.runs.data_month_number(F.col("campaign_month")))
+        counts = (facts.groupBy("campaign_month", "region")
+                  .agg(F.count_if(in_base).alias("base"),
+                       F.count_if(F.col("opt_out") == 1).alias("opted_out"),
+                       F.count_if(in_cohort & F.col("is_reader")).alias("ebox_send"),
+                       F.count_if(in_cohort & ~F.col("is_reader")).alias("no_ebox"),
+                       F.count_if(in_cohort & ~F.col("is_reader") & is_unread).alias("_overlap"),
+                       F.count_if(in_base & is_unread).alias("_unread_in_base")))
+        not_read = self.unread.groupBy("campaign_month").agg(F.count(F.lit(1)).alias("not_read"))
+        out = (self.run_grid().join(counts, ["campaign_month", "region"], "left")
+               .join(not_read, "campaign_month", "left"))
+        z = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("base", "opted_out", "ebox_send", "no_ebox", "_overlap",
+                                                          "_unread_in_base", "not_read")}
+        follow_up = z["not_read"] if self.spec.unread_scope == "all" else z["_unread_in_base"]
+        paper_send = z["no_ebox"] + follow_up - z["_overlap"]
         return out.select("campaign_month", "region",
-                          *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in SUMMARY_METRICS])
+                          *[z[c].cast("bigint").alias(c) for c in ("base", "opted_out", "ebox_send")],
+                          paper_send.cast("bigint").alias("paper_send"),
+                          z["no_ebox"].cast("bigint").alias("no_ebox"), z["not_read"].cast("bigint").alias("not_read"))
 
     def stage_counts(self) -> DataFrame:
         """Rows and distinct ids after each stage, per run and region.

@@ -53,3 +53,13 @@ def test_result_does_not_depend_on_partitioning(spark):
                                 ("members", "coverage", "signals", "mailbox", "population_cells")))
     again = CampaignRun(shuffled, RunSet(AS_OF), RunSpec(settings=SETTINGS))
     assert sorted(map(tuple, again.send_lists().collect())) == base
+
+
+def test_summary_counts_equal_the_lists_in_both_scopes(spark):
+    for scope in ("all", "base"):
+        run = _run(spark, scope)
+        summary = {r.region: r for r in run.validation_summary().collect()}
+        lists = run.send_lists().collect()
+        for region, row in summary.items():
+            assert row.ebox_send == sum(1 for r in lists if r.region == region and r.channel == "eBox")
+            assert row.paper_send == sum(1 for r in lists if r.region == region and r.channel == "Paper")
