@@ -139,32 +139,37 @@ def opted_out_on_paper(run: CampaignRun) -> DataFrame:
 
 
 def list_invariants(run: CampaignRun) -> DataFrame:
-    """Per region: no_null_ids, no_repeats, cohort_split and paper_bounds, each with ok true when it holds."""
-    frames = []
-    for rule in run.spec.regions:
-        ebox = run.ebox_list(rule).select("campaign_month", "member_id", F.lit(True).alias("e"),
-                                          F.lit(False).alias("p"), F.lit(False).alias("pc"))
-        paper = run.paper_list(rule).select("campaign_month", "member_id", F.lit(False).alias("e"),
-                                            F.lit(True).alias("p"), F.col("from_cohort").alias("pc"))
-        cohort = run.cohort(rule).select("campaign_month", "member_id", F.lit(True).alias("c"))
-        entries = ebox.unionByName(paper)
-        per_member = (entries.groupBy("campaign_month", "member_id")
-                      .agg(F.count_if("e").alias("ne"), F.count_if("p").alias("np"),
-                           F.count_if("pc").alias("npc")))
-        split = cohort.join(per_member, ["campaign_month", "member_id"], "left")
-        split_ok = split.agg(F.coalesce(F.min((F.coalesce("ne", F.lit(0)) + F.coalesce("npc", F.lit(0))) == 1),
-                                        F.lit(True)).alias("v")).select(F.lit("cohort_split").alias("check_name"), "v")
-        null_ok = entries.agg(F.count_if(F.col("member_id").isNull()).alias("n")).select(
-            F.lit("no_null_ids").alias("check_name"), (F.col("n") == 0).alias("v"))
-        repeat_ok = per_member.agg(F.count_if((F.col("ne") > 1) | (F.col("np") > 1)).alias("n")).select(
-            F.lit("no_repeats").alias("check_name"), (F.col("n") == 0).alias("v"))
-        frames += [f.select(F.lit(rule.name).alias("region"), "check_name", F.col("v").alias("ok"))
-                   for f in (split_ok, null_ok, repeat_ok)]
-    summary = run.validation_summary()
-    bounds = summary.select("region", F.lit("paper_bounds").alias("check_name"),
-                            ((F.greatest("no_ebox", "not_read") <= F.col("paper_send"))
-                             & (F.col("paper_send") <= F.col("no_ebox") + F.col("not_read"))).alias("ok"))
-    return union_all(frames + [bounds])
+    """Per region: no_null_ids, no_repeats, cohort_split and paper_bounds, each with ok true when it holds.
+
+    One pass over the lists of all regions: entries are counted per member,
+    the cohort is checked against those counts, and the paper bounds come
+    from the validation summary.
+    """
+    keys = ["campaign_month", "region", "member_id"]
+    ebox = run.cohort_all.where(F.col("is_reader")).select(*keys, F.lit(1).alias("e"), F.lit(0).alias("p"),
+                                                           F.lit(0).alias("pc"))
+    paper = run.paper_all.select(*keys, F.lit(0).alias("e"), F.lit(1).alias("p"),
+                                 F.col("from_cohort").cast("int").alias("pc"))
+    entries = ebox.unionByName(paper)
+    nulls = entries.groupBy("region").agg((F.count_if(F.col("member_id").isNull()) == 0).alias("no_null_ids"))
+    per_member = entries.groupBy(*keys).agg(F.sum("e").alias("ne"), F.sum("p").alias("np"),
+                                            F.sum("pc").alias("npc"))
+    repeats = per_member.groupBy("region").agg(
+        (F.count_if((F.col("ne") > 1) | (F.col("np") > 1)) == 0).alias("no_repeats"))
+    cohort = run.cohort_all.select(*keys).join(per_member, keys, "left")
+    split = cohort.groupBy("region").agg(
+        (F.count_if((F.coalesce("ne", F.lit(0)) + F.coalesce("npc", F.lit(0))) != 1) == 0).alias("cohort_split"))
+    bounds = run.validation_summary().select(
+        "region", ((F.greatest("no_ebox", "not_read") <= F.col("paper_send"))
+                   & (F.col("paper_send") <= F.col("no_ebox") + F.col("not_read"))).alias("paper_bounds"))
+    regions = run.spark.createDataFrame([(r.name,) for r in run.spec.regions], "region string")
+    checks = ("no_null_ids", "no_repeats", "cohort_split", "paper_bounds")
+    table = (regions.join(nulls, "region", "left").join(repeats, "region", "left")
+             .join(split, "region", "left").join(bounds, "region", "left"))
+    stacked = F.array(*[F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), F.lit(True)).alias("ok"))
+                        for c in checks])
+    return table.select("region", F.explode(stacked).alias("x")).select(
+        "region", F.col("x.check_name").alias("check_name"), F.col("x.ok").alias("ok"))
 
 
 def paper_sample(run: CampaignRun, seed: int = 7, fraction: float = 0.01) -> DataFrame:
