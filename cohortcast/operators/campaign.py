@@ -273,9 +273,10 @@ class CampaignRun:
                        F.count_if(in_cohort & ~F.col("is_reader")).alias("no_ebox"),
                        F.count_if(in_cohort & ~F.col("is_reader") & is_unread).alias("_overlap"),
                        F.count_if(in_base & is_unread).alias("_unread_in_base")))
-        not_read = self.unread.groupBy("campaign_month").agg(F.count(F.lit(1)).alias("not_read"))
+        not_read = (self._unread_all_regions().groupBy("campaign_month", "region")
+                    .agg(F.count(F.lit(1)).alias("not_read")))
         out = (self.run_grid().join(counts, ["campaign_month", "region"], "left")
-               .join(not_read, "campaign_month", "left"))
+               .join(not_read, ["campaign_month", "region"], "left"))
         z = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("base", "opted_out", "ebox_send", "no_ebox", "_overlap",
                                                           "_unread_in_base", "not_read")}
         follow_up = z["not_read"] if self.spec.unread_scope == "all" else z["_unread_in_base"]

@@ -135,17 +135,19 @@ def documents_per_recipient(mailbox: DataFrame) -> DataFrame:
 def top_recipients(mailbox: DataFrame, k: int = 20) -> DataFrame:
     """Recipients ranked by documents, keeping every rank <= k (ties at place k included).
 
-    rank = 1 + number of recipients with strictly more documents. The k-th
-    largest count comes from a per-partition top-k (no global sort); at most k
-    distinct counts reach it, so ranks come from a k-row table.
+    rank = 1 + number of recipients with strictly more documents. Recipients
+    are counted per document count; the k largest counts come from a
+    per-partition top-k (no global sort), their ranks from a cumulative sum
+    over those k rows, and the recipients are picked by an equi-join on the
+    kept counts (a table of at most k rows).
     """
     counts = documents_per_recipient(mailbox)
-    threshold = counts.orderBy(F.desc("documents")).limit(k).agg(F.min("documents").alias("_t"))
-    kept = counts.join(F.broadcast(threshold), F.col("documents") >= F.col("_t")).drop("_t")
-    per_value = kept.groupBy("documents").agg(F.count(F.lit(1)).alias("_c"))
+    per_value = counts.groupBy("documents").agg(F.count(F.lit(1)).alias("_c"))
+    top = per_value.orderBy(F.desc("documents")).limit(k)
     w = Window.orderBy(F.desc("documents")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select("documents", (F.coalesce(F.sum("_c").over(w), F.lit(0)) + 1).cast("int").alias("rank"))
-    return kept.join(F.broadcast(ranks), "documents").select("member_id", "documents", "rank")
+    ranks = (top.select("documents", (F.coalesce(F.sum("_c").over(w), F.lit(0)) + 1).cast("int").alias("rank"))
+             .where(F.col("rank") <= k))
+    return counts.join(F.broadcast(ranks), "documents").select("member_id", "documents", "rank")
 
 
 def approx_distinct_readers_by_month(mailbox: DataFrame, settings: CampaignSettings, rsd: float = 0.01) -> DataFrame:

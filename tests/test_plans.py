@@ -18,6 +18,8 @@ JOBS = [
     backfill_jobs.monthly_campaign_history,
     insight_jobs.id_cleaning_report,
     insight_jobs.population_overlap_wallonia,
+    insight_jobs.top_recipients,
+    insight_jobs.list_invariant_checks,
 ]
 
 
