@@ -216,15 +216,16 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
         .select("code", "id", "place", F.lag("code").over(same).alias("a"), F.lead("code").over(same).alias("b")) \
         .where("a is not null or b is not null") \
         .groupBy("id").agg(F.collect_list(F.struct("place", "code")).alias("found"))
-    texts = docs.join(shared, "id").select("id", "text", F.col("found.place").alias("places"), F.col("found.code").alias("codes"))
+    # A left join, so that its shuffle of the texts is the one that the final join of texts and spans reuses.
+    texts = docs.join(shared, "id", "left").select("id", "text", F.col("found.place").alias("places"), F.col("found.code").alias("codes"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, tuple] = {}
         done: dict[int, list] = {}
         for batch in batches:
             for doc, text, at, codes in zip(*(c.to_pylist() for c in batch.columns)):
-                raw = text.encode("utf-8", "replace")
-                for place, code in zip(at, codes):
+                raw = text.encode("utf-8", "replace") if at else b""
+                for place, code in zip(at or (), codes or ()):
                     before, suffix = raw[max(0, place - span + GRAM):place], raw[place:place + span]
                     around = len(before).to_bytes(2) + before + suffix
                     new, old = (suffix, before, doc, place, code), held.get(around)
