@@ -13,6 +13,7 @@ order then show which strings around each place occur earlier.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -63,6 +64,24 @@ def anchors(text: bytes, span: int) -> tuple[np.ndarray, np.ndarray]:
     return chosen, hashes[chosen]
 
 
+def spread_repeats(codes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same places, with codes that are frequent here replaced by new ones that pairs of places share.
+
+    A place only has to meet one other of its kind to count as repeated. One
+    place of each frequent code keeps it too, for those of other tasks to meet.
+    So no code gathers more rows than there are batches.
+    """
+    order = np.argsort(codes, kind="stable")
+    codes, docs, places = codes[order], docs[order], places[order]
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[:len(codes)])
+    size = np.diff(np.append(first, len(codes)))
+    rank, count = np.arange(len(codes)) - np.repeat(first, size), np.repeat(size, size)
+    pair = np.minimum(rank // 2, count // 2 - 1) + 1
+    mixed = np.where(count > 2, (codes ^ pair.astype(np.uint64) * BYTE_CODES[0]) * FACTOR, codes)
+    kept = first[size > 2]
+    return tuple(np.concatenate([x, y[kept]]) for x, y in ((mixed, codes), (docs, docs), (places, places)))
+
+
 def shared_length(a: bytes, b: bytes, known: int) -> int:
     """Length of the common prefix of two strings that agree on their first ``known`` bytes."""
     a, b = a[known:], b[known:]
@@ -186,8 +205,8 @@ def _as_bytes(spans: list[tuple[int, int]]) -> dict[str, bytes]:
 def sorted_runs(held: dict[bytes, tuple], done: dict[int, list], buckets: int) -> Iterator[pa.RecordBatch]:
     """One front-coded run per bucket, and what was already found to repeat inside this task."""
     parts: dict[int, list] = {}
-    for suffix, before, doc, place, code in held.values():
-        parts.setdefault(code % buckets, []).append((suffix, before, doc, place))
+    for row in held.values():
+        parts.setdefault(zlib.crc32(row[0][:GRAM]) % buckets, []).append(row)
     for bucket, rows in parts.items():
         rows.sort()
         yield pa.RecordBatch.from_pylist([{"bucket": bucket} | front_code(rows)], RUN_TYPE)
@@ -200,35 +219,39 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
     """(id, starts, ends): per document, byte spans that lie in strings of ``span`` bytes which occur earlier."""
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 4 * parts
+    merges = max(1, parts // 2)  # a task merges more bytes than it sorts, and fewer merges cut a document's result less
+    buckets = 8 * merges
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                at, code = anchors((text or "").encode("utf-8", "replace"), span)
-                for i in range(0, len(at), 1 << 16):
-                    some = slice(i, i + (1 << 16))
-                    yield pa.RecordBatch.from_arrays([pa.array(code[some].view(np.int64)), pa.array(np.full(len(at[some]), doc)),
-                                                      pa.array(at[some].astype(np.int32))], ["code", "id", "place"])
+            found = [(doc, *anchors((text or "").encode("utf-8", "replace"), span))
+                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            if found:
+                code, doc, place = spread_repeats(np.concatenate([c for _, _, c in found]),
+                                                  np.concatenate([np.full(len(at), doc) for doc, at, _ in found]),
+                                                  np.concatenate([at for _, at, _ in found]))
+                for i in range(0, len(code), 1 << 16):
+                    yield pa.RecordBatch.from_arrays([pa.array(x[i:i + (1 << 16)]) for x in (
+                        code.view(np.int64), doc.astype(np.int64), place.astype(np.int32))], ["code", "id", "place"])
 
     same = Window.partitionBy("code").orderBy("code")
     shared = docs.mapInArrow(places, "code long, id long, place int") \
         .select("code", "id", "place", F.lag("code").over(same).alias("a"), F.lead("code").over(same).alias("b")) \
         .where("a is not null or b is not null") \
-        .groupBy("id").agg(F.collect_list(F.struct("place", "code")).alias("found"))
+        .groupBy("id").agg(F.collect_list("place").alias("places"))
     # A left join, so that its shuffle of the texts is the one that the final join of texts and spans reuses.
-    texts = docs.join(shared, "id", "left").select("id", "text", F.col("found.place").alias("places"), F.col("found.code").alias("codes"))
+    texts = docs.join(shared, "id", "left").select("id", "text", "places")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, tuple] = {}
         done: dict[int, list] = {}
         for batch in batches:
-            for doc, text, at, codes in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, text, at in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = text.encode("utf-8", "replace") if at else b""
-                for place, code in zip(at or (), codes or ()):
+                for place in set(at or ()):
                     before, suffix = raw[max(0, place - span + GRAM):place], raw[place:place + span]
                     around = len(before).to_bytes(2) + before + suffix
-                    new, old = (suffix, before, doc, place, code), held.get(around)
+                    new, old = (suffix, before, doc, place), held.get(around)
                     if old is not None and old[2:4] < (doc, place):
                         new, old = old, new
                     held[around] = new
@@ -270,7 +293,7 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
                 found.setdefault(doc, []).append((start, end))
         yield out()
 
-    return texts.mapInArrow(runs, RUN_SCHEMA).repartition(parts, "bucket") \
+    return texts.mapInArrow(runs, RUN_SCHEMA).repartition(merges, "bucket") \
         .mapInArrow(merged, "id long, starts binary, ends binary")
 
 
