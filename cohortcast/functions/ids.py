@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE_CHARS = " \t\n\x0b\f\r"
 WHITE_SPACE_CLASS = r"[ \t\n\x0B\f\r]"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Zeros appended by an exponent beyond which any non-zero mantissa overflows
 # 64 bits (2^63 has 19 digits).
 _MAX_SHIFT = 20
@@ -81,9 +81,9 @@ def canonical_id(c: Column | str) -> Column:
     exactly by ``_canonical_general``, with the trimmed text bound once.
     """
     t = trim_ws(_col(c).cast("string"))
-    plain = t.rlike(r"^[0-9]{1,18}$")
+    plain = t.rlike(r"^[0-9]{1,18}\z")
     general = F.transform(F.array(t), _canonical_general)[0]
-    return F.when(plain, t.cast("bigint").cast("string")).otherwise(general)
+    return F.when(plain, t.try_cast("bigint").cast("string")).otherwise(general)
 
 
 def number_cell_id(c: Column | str) -> Column:

@@ -23,9 +23,8 @@ def _path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read ``{root}/{name}.parquet`` with the declared schema: no inference, the reader casts at entry."""
-    schema = schema or schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(_path(root, name))
+    """Read ``{root}/{name}.parquet`` with the stored types, cast once to the declared ones; a missing column fails."""
+    return cast_to(spark.read.parquet(_path(root, name)), schema or schemas.TABLES[name])
 
 
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -174,8 +174,8 @@ def daily_volume_stream(mailbox: DataFrame, paths: StreamPaths) -> DataFrame:
     """Received and read documents per day and org; rows loaded after their day closes are dropped.
 
     A row counts for its received day only if it was loaded before the day's
-    end plus 7 days. Copies of a document are dropped with a watermark of the
-    same length on the delivery time, so their state expires with the day.
+    end plus 7 days. Copies of a document are loaded together and dropped with a
+    watermark on the load time, so a wrong delivery date never makes others late.
     The (day, org) counts are small and written whole at every micro-batch.
     Output: day, org, received, read.
     """
@@ -183,8 +183,8 @@ def daily_volume_stream(mailbox: DataFrame, paths: StreamPaths) -> DataFrame:
     on_time = F.col("loaded_ts") < F.date_add(day, 8).cast("timestamp_ntz")
     # Watermarks need a zoned timestamp; it only decides when state expires.
     docs = (mailbox.where(on_time)
-            .withColumn("received_at", F.col("received_ts").cast("timestamp"))
-            .withWatermark("received_at", DAY_CLOSE)
+            .withColumn("loaded_at", F.col("loaded_ts").cast("timestamp"))
+            .withWatermark("loaded_at", DAY_CLOSE)
             .dropDuplicatesWithinWatermark(["document_id"]))
     counts = (docs.groupBy(day.alias("day"), "org")
               .agg(F.count(F.lit(1)).alias("received"), F.count_if(F.col("is_read") == 1).alias("read")))
