@@ -108,10 +108,11 @@ def overlap_with_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str =
         .select(matched["id"], matched["version"], "hits", words(F.col("text")).alias("doc")) \
         .select("id", "version", F.expr(f"transform(hits, hit -> struct(hit.item as item, "
                                         f"{_extended('doc', 'hit', span)} as places))").alias("found"))
-    shared = judged.select(
+    # Stored, as a caller's filter on the counts would else be pushed down and cut the text into words for every comparison.
+    shared = stored(judged.select(
         "id", "version",
         F.size(F.array_distinct(F.flatten("found.places"))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.filter("found", lambda x: F.size(x["places"]) > 0)["item"])).alias("items"))
+        F.array_sort(F.array_distinct(F.filter("found", lambda x: F.size(x["places"]) > 0)["item"])).alias("items")), "benchmark-overlap")
     return prints.alias("p").join(shared.alias("s"), [F.equal_null("p.id", "s.id"), F.col("p.version") == F.col("s.version")],
                                   "left") \
         .select(F.col("p.id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
