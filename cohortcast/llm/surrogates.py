@@ -31,18 +31,19 @@ NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}"
 
 # Kinds in the order in which they are tried at a place in the text.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
-    "key": r"\bAKIA[A-Z0-9]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36,}\b|\bsk-[A-Za-z0-9]{20,}\b",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
+    "key": r"(?=[Ags])(?:\bAKIA[A-Z0-9]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36,}\b|\bsk-[A-Za-z0-9]{20,}\b)",
     "password": r"(?<=[=:])(?<=\b(?:password|passwd|pwd|secret|token)[=:])[^\s,;\"']{4,}",
-    "account": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])"
-             r"|(?<![0-9])\+[0-9]{8,15}(?![0-9])",
+    "account": r"(?=[A-Z])\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "address": r"(?=[0-9])(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
+    "card": r"(?=[0-9])(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "phone": r"(?=[0-9+(])(?<![0-9])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
+             r"|\+[0-9]{8,15})(?![0-9])",
     "person": rf"(?=\p{{Lu}})(?<= )(?<=\b(?:{TITLES['f']}|{TITLES['m']})\.? ){NAME}",
 }
-# The short lookbehinds above come before the long ones to rule out most places in a text at little cost.
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Inside a word nothing but a number can start. This test and the short ones that open the patterns above rule out most
+# places in a text at little cost; none changes what is found.
+ANY = "(?>(?<![A-Za-z])|(?=[0-9+(]))(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 PLAIN = r"[^\p{L}\p{N}]"
 
 
