@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortcast.config import EBOX, PAPER
 from cohortcast.functions.ids import canonical_id, number_cell_id, strip_commas, trim_ws
 from cohortcast.operators import eligibility as elig
 from cohortcast.operators.campaign import CampaignRun, union_all
@@ -138,34 +139,37 @@ def opted_out_on_paper(run: CampaignRun) -> DataFrame:
     return union_all(frames)
 
 
-def list_invariants(run: CampaignRun) -> DataFrame:
+def list_invariants(run: CampaignRun, lists: DataFrame | None = None) -> DataFrame:
     """Per region: no_null_ids, no_repeats, cohort_split and paper_bounds, each with ok true when it holds.
 
-    One pass over the lists of all regions: entries are counted per member,
-    the cohort is checked against those counts, and the paper bounds come
-    from the validation summary.
+    ``lists`` (campaign_month, region, channel, member_id) are the lists to check,
+    such as written ones read back; by default the run's own. They are counted as
+    they are and held against the run's cohort, readers and unread reminders:
+    every cohort member must be on a list, and on both only with an unread
+    reminder; the paper list must hold at least the larger and at most both of
+    the cohort members without eBox and the unread follow-up.
     """
+    lists = run.send_lists() if lists is None else lists
     keys = ["campaign_month", "region", "member_id"]
-    ebox = run.cohort_all.where(F.col("is_reader")).select(*keys, F.lit(1).alias("e"), F.lit(0).alias("p"),
-                                                           F.lit(0).alias("pc"))
-    paper = run.paper_all.select(*keys, F.lit(0).alias("e"), F.lit(1).alias("p"),
-                                 F.col("from_cohort").cast("int").alias("pc"))
-    entries = ebox.unionByName(paper)
-    nulls = entries.groupBy("region").agg((F.count_if(F.col("member_id").isNull()) == 0).alias("no_null_ids"))
-    per_member = entries.groupBy(*keys).agg(F.sum("e").alias("ne"), F.sum("p").alias("np"),
-                                            F.sum("pc").alias("npc"))
-    repeats = per_member.groupBy("region").agg(
-        (F.count_if((F.col("ne") > 1) | (F.col("np") > 1)) == 0).alias("no_repeats"))
-    cohort = run.cohort_all.select(*keys).join(per_member, keys, "left")
-    split = cohort.groupBy("region").agg(
-        (F.count_if((F.coalesce("ne", F.lit(0)) + F.coalesce("npc", F.lit(0))) != 1) == 0).alias("cohort_split"))
-    bounds = run.validation_summary().select(
-        "region", ((F.greatest("no_ebox", "not_read") <= F.col("paper_send"))
-                   & (F.col("paper_send") <= F.col("no_ebox") + F.col("not_read"))).alias("paper_bounds"))
+    entries = lists.groupBy(*keys).agg(F.count_if(F.col("channel") == EBOX).alias("ebox"),
+                                       F.count_if(F.col("channel") == PAPER).alias("paper"))
+    listed = entries.groupBy("region").agg(
+        (F.count_if(F.col("member_id").isNull()) == 0).alias("no_null_ids"),
+        (F.count_if(F.col("member_id").isNotNull() & (F.greatest("ebox", "paper") > 1)) == 0).alias("no_repeats"),
+        F.sum("paper").alias("paper_send"))
+    unread = run.unread.select("campaign_month", "member_id", F.lit(True).alias("unread"))
+    cohort = (run.cohort_all.select(*keys).join(entries, keys, "left")
+              .join(unread, ["campaign_month", "member_id"], "left"))
+    on_ebox, on_paper = F.coalesce(F.col("ebox") > 0, F.lit(False)), F.coalesce(F.col("paper") > 0, F.lit(False))
+    wrong = (~on_ebox & ~on_paper) | (on_ebox & on_paper & F.col("unread").isNull())
+    split = cohort.groupBy("region").agg((F.count_if(wrong) == 0).alias("cohort_split"))
+    sent = F.coalesce("paper_send", F.lit(0))
+    bounds = run.validation_summary().select("region", "no_ebox", "not_read").join(listed, "region", "left").select(
+        "region", "no_null_ids", "no_repeats",
+        sent.between(F.greatest("no_ebox", "not_read"), F.col("no_ebox") + F.col("not_read")).alias("paper_bounds"))
     regions = run.spark.createDataFrame([(r.name,) for r in run.spec.regions], "region string")
     checks = ("no_null_ids", "no_repeats", "cohort_split", "paper_bounds")
-    table = (regions.join(nulls, "region", "left").join(repeats, "region", "left")
-             .join(split, "region", "left").join(bounds, "region", "left"))
+    table = regions.join(split, "region", "left").join(bounds, "region", "left")
     stacked = F.array(*[F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), F.lit(True)).alias("ok"))
                         for c in checks])
     return table.select("region", F.explode(stacked).alias("x")).select(
@@ -355,7 +359,7 @@ def population_unmatched(run: CampaignRun) -> DataFrame:
              .distinct().select("member_id", F.lit(True).alias("_canon")))
     frames = []
     for rule in run.spec.regions:
-        targets = run.population(rule).select(run.runs_month_col(), "member_id")
+        targets = run.population(rule).select(run.runs.month_col().alias("campaign_month"), "member_id")
         matched = run.matched(rule).select("campaign_month", "member_id")
         lost = targets.join(matched, ["campaign_month", "member_id"], "left_anti")
         flagged = lost.join(keys, "member_id", "left").join(canon, "member_id", "left")

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from cohortcast.config import EBOX, PAPER, RegionRule, RunSpec
 from cohortcast.functions.ids import birth_month
-from cohortcast.functions.periods import RunSet
+from cohortcast.functions.periods import RunSet, date_lit
 from cohortcast.operators import eligibility as elig
 from cohortcast.operators import mailbox as mbox
 from cohortcast.operators import population as pop
@@ -314,9 +314,9 @@ class CampaignRun:
 
         eligible = stacked(self.eligible_wide, "eligible",
                            [(r.name, F.col(f"r{i}").isNotNull()) for i, r in enumerate(rules)])
-        population = stacked(self.targets.select(self.runs_month_col(), "*"), "population",
+        population = stacked(self._in_every_month(self.targets), "population",
                              [(r.name, F.col(f"t{i}")) for i, r in enumerate(rules)])
-        readers = self._readers_per_month(self.readers.select("member_id"))
+        readers = self._readers_per_month()
         shared = [
             per_region(self.matched_all, "matched"),
             per_region(self.base_all, "base"),
@@ -343,12 +343,13 @@ class CampaignRun:
                                T.StructField("stage", T.StringType())])
         return self.spark.createDataFrame(rows, schema)
 
-    def runs_month_col(self):
-        if self.runs.single:
-            return self.runs.month_col().alias("campaign_month")
-        raise ValueError("population stage counts are per run")
+    def _in_every_month(self, df: DataFrame) -> DataFrame:
+        """Rows that hold for the whole run set, once per campaign month."""
+        return df.select(F.explode(F.array(*[date_lit(m) for m in self.runs.campaign_months])).alias("campaign_month"), "*")
 
-    def _readers_per_month(self, readers: DataFrame) -> DataFrame:
-        if self.runs.single:
-            return readers.select(self.runs.month_col().alias("campaign_month"), "member_id")
-        raise ValueError("reader stage counts are per run")
+    def _readers_per_month(self) -> DataFrame:
+        """campaign_month, member_id of the active readers of each run."""
+        readers = self._in_every_month(self.readers)
+        if not self.runs.single:
+            readers = readers.where(F.col("last_read") >= self.runs.attr(F.col("campaign_month"), "lookback_start"))
+        return readers.select("campaign_month", "member_id")

@@ -9,6 +9,8 @@ one per month.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +20,15 @@ from cohortcast.config import CHANNELS, PAPER, REGIONS, RunSpec
 from cohortcast.functions.periods import RunSet, date_lit, list_name, monthly_run_dates
 from cohortcast.operators.campaign import CampaignRun
 from cohortcast.plans.campaign_jobs import CAMPAIGN, run_root
-from cohortcast.sinks.lists import LIST_SCHEMA, list_written, materialize, parse_list_names, write_send_lists
+from cohortcast.sinks.lists import (LIST_SCHEMA, list_written, mark_month, materialize, month_marked, parse_list_names,
+                                    write_send_lists)
 from cohortcast.sources.tables import CampaignTables
 
 # Run dates of the data span: the 15th of every month from February 2024 to January 2027.
 SPAN_FIRST = date(2024, 2, 15)
 SPAN_LAST = date(2027, 1, 15)
+# Months whose lists are written side by side.
+MONTHS_AT_ONCE = 3
 
 
 def span_run_dates(first: date = SPAN_FIRST, last: date = SPAN_LAST) -> list[date]:
@@ -41,21 +46,28 @@ def _names(month: date) -> list[str]:
 
 
 def backfill_lists(spark: SparkSession, data_dir: str, output_root: str,
-                   run_dates: list[date] | None = None) -> DataFrame:
+                   run_dates: list[date] | None = None, run_id: str | None = None) -> DataFrame:
     """Write the lists of every run date under ``output_root``; return all of them read back.
 
-    Months whose four lists are already written (commit marker present) are
-    skipped, so a restart after a stop redoes only the missing months. Output:
-    campaign_month, region, channel, member_id.
+    Earlier lists of the same months are replaced. To resume a backfill that was
+    stopped, give both calls the same ``run_id``: months that this run has already
+    written are kept. Output: campaign_month, region, channel, member_id.
     """
+    run_id = run_id or uuid.uuid4().hex
     run_dates = run_dates or span_run_dates()
     months = {d: date(d.year, d.month, 1) for d in run_dates}
-    pending = [d for d in run_dates if not all(list_written(spark, output_root, n) for n in _names(months[d]))]
+    pending = [d for d in run_dates if not month_marked(spark, output_root, run_id, months[d])
+               or not all(list_written(spark, output_root, n) for n in _names(months[d]))]
     if pending:
         run = backfill_run(spark, data_dir, pending)
-        stored = materialize(run.send_lists(), "backfill-lists")
-        write_send_lists(stored, output_root, [months[d] for d in pending],
-                         [r.name for r in REGIONS], list(CHANNELS))
+        stored = materialize(run.send_lists(), "backfill-lists", ("campaign_month", "region", "channel"))
+
+        def write_month(month: date) -> None:
+            write_send_lists(stored, output_root, [month], [r.name for r in REGIONS], list(CHANNELS))
+            mark_month(spark, output_root, run_id, month)
+
+        with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+            list(pool.map(write_month, (months[d] for d in pending)))
     paths = [f"{output_root.rstrip('/')}/{n}" for d in run_dates for n in _names(months[d])]
     rows = (spark.read.schema(LIST_SCHEMA).option("header", True).csv(paths)
             .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("list_name"),
@@ -63,9 +75,10 @@ def backfill_lists(spark: SparkSession, data_dir: str, output_root: str,
     return parse_list_names(rows).select("campaign_month", "region", "channel", "member_id")
 
 
-def campaign_backfill_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_backfill_lists(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                            run_id: str | None = None) -> DataFrame:
     """Rebuild the lists of every campaign month of the data span in one job."""
-    return backfill_lists(spark, data_dir, run_root(spark, "backfill"))
+    return backfill_lists(spark, data_dir, output_root or run_root(spark, "backfill"), run_id=run_id)
 
 
 def monthly_campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,64 +177,69 @@ def run_root(spark: SparkSession, label: str) -> str:
     return scratch_path(spark, "cohortcast", f"{label}-{uuid.uuid4().hex}")
 
 
-def write_campaign(run: CampaignRun, output_root: str, regions=None) -> DataFrame:
-    """Compute the run's lists once, write one folder per list, return the stored rows.
+def write_campaign(run: CampaignRun, output_root: str, regions=None) -> tuple[DataFrame, DataFrame]:
+    """Compute the run's lists and validation counts once and write them under ``output_root``.
 
-    Output: campaign_month, region, channel, member_id (read from the stored table).
+    One folder per list and one per region's counts; earlier ones of the same name
+    are replaced. Returns both as stored: lists (campaign_month, region, channel,
+    member_id) and validation summary.
     """
     from cohortcast.config import CHANNELS
-    from cohortcast.sinks.lists import materialize, write_send_lists
-    regions = regions or [r.name for r in run.spec.regions]
-    lists = run.send_lists()
-    if set(regions) != {r.name for r in run.spec.regions}:
-        lists = lists.where(F.col("region").isin(*regions))
-    stored = materialize(lists, "send-lists")
-    write_send_lists(stored, output_root, run.runs.campaign_months, list(regions), list(CHANNELS))
-    return stored
+    from cohortcast.sinks.lists import materialize, write_send_lists, write_summaries
+    regions = list(regions or [r.name for r in run.spec.regions])
+    chosen = F.col("region").isin(*regions)
+    lists = materialize(run.send_lists().where(chosen), "send-lists")
+    summary = materialize(run.validation_summary().where(chosen), "validation-summary")
+    write_send_lists(lists, output_root, run.runs.campaign_months, regions, list(CHANNELS))
+    write_summaries(summary, output_root, run.runs.campaign_months, regions)
+    return lists, summary
 
 
 def run_campaign(spark: SparkSession, data_dir: str, output_root: str, as_of: date | str = RUN_DATE,
-                 unread_scope: str = "all") -> tuple[DataFrame, DataFrame]:
-    """The monthly run: write the four lists under ``output_root``; return (lists, validation summary)."""
-    run = campaign_run(spark, data_dir, as_of, unread_scope)
-    stored = write_campaign(run, output_root)
-    return stored.drop("campaign_month"), run.validation_summary().drop("campaign_month")
+                 unread_scope: str = "all", settings: CampaignSettings = CAMPAIGN,
+                 regions: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The monthly run: write the lists and their validation counts under ``output_root``; return both."""
+    lists, summary = write_campaign(campaign_run(spark, data_dir, as_of, unread_scope, settings), output_root, regions)
+    return lists.drop("campaign_month"), summary.drop("campaign_month")
 
 
-def campaign_send_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly run for both regions, written as one CSV folder per list; returns the list rows."""
-    lists, summary = run_campaign(spark, data_dir, run_root(spark, "campaign"))
+def campaign_send_lists(spark: SparkSession, data_dir: str, output_root: str | None = None,
+                        as_of: date | str = RUN_DATE, settings: CampaignSettings = CAMPAIGN) -> DataFrame:
+    """Monthly run for both regions, written under ``output_root`` (a new shared folder if none); returns the list rows."""
+    lists, _ = run_campaign(spark, data_dir, output_root or run_root(spark, "campaign"), as_of, settings=settings)
     return lists
 
 
-def _region_run(spark: SparkSession, data_dir: str, rule, as_of) -> tuple[DataFrame, DataFrame]:
-    run = campaign_run(spark, data_dir, as_of)
-    stored = write_campaign(run, run_root(spark, rule.name.lower()), regions=[rule.name])
-    summary = run.validation_summary().where(F.col("region") == rule.name).drop("campaign_month")
-    return stored.select("channel", "member_id"), summary
-
-
-def brussels_send_lists(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
+def brussels_send_lists(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE,
+                        output_root: str | None = None, settings: CampaignSettings = CAMPAIGN) -> DataFrame:
     """The Brussels run on its own: writes its two lists, returns channel, member_id."""
-    lists, _ = _region_run(spark, data_dir, BRUSSELS, as_of)
-    return lists
+    lists, _ = run_campaign(spark, data_dir, output_root or run_root(spark, "brussels"), as_of, settings=settings,
+                            regions=[BRUSSELS.name])
+    return lists.drop("region")
 
 
-def wallonia_send_lists(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
+def wallonia_send_lists(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE,
+                        output_root: str | None = None, settings: CampaignSettings = CAMPAIGN) -> DataFrame:
     """The Wallonia run on its own: writes its two lists, returns channel, member_id."""
-    lists, _ = _region_run(spark, data_dir, WALLONIA, as_of)
-    return lists
+    lists, _ = run_campaign(spark, data_dir, output_root or run_root(spark, "wallonia"), as_of, settings=settings,
+                            regions=[WALLONIA.name])
+    return lists.drop("region")
+
 
+def delivery_manifest(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE,
+                      output_root: str | None = None) -> DataFrame:
+    """Each expected list with whether it was written and its number of members.
 
-def delivery_manifest(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:
-    """After a run, each expected list with whether it was written and its number of members."""
+    Checks the lists under ``output_root`` as they are; without one, runs the campaign first.
+    """
     from cohortcast.config import CHANNELS, REGIONS
     from cohortcast.functions.periods import run_calendar
     from cohortcast.sinks.lists import delivery_manifest as manifest
-    root = run_root(spark, "manifest")
-    run_campaign(spark, data_dir, root, as_of)
+    if output_root is None:
+        output_root = run_root(spark, "manifest")
+        run_campaign(spark, data_dir, output_root, as_of)
     month = run_calendar(as_of).campaign_month
-    return manifest(spark, root, month, [r.name for r in REGIONS], list(CHANNELS))
+    return manifest(spark, output_root, month, [r.name for r in REGIONS], list(CHANNELS))
 
 
 def write_send_list_files(spark: SparkSession, data_dir: str, output_root: str | None = None,

@@ -15,6 +15,7 @@ from cohortcast.operators import audits
 from cohortcast.operators import mailbox as mbox
 from cohortcast.operators import mailbox_stats as stats
 from cohortcast.plans.campaign_jobs import CAMPAIGN, RUN_DATE, campaign_run
+from cohortcast.sinks.lists import parse_list_names, read_send_lists
 from cohortcast.sources.tables import CampaignTables
 
 
@@ -151,9 +152,14 @@ def opted_out_on_paper_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_month(audits.opted_out_on_paper(campaign_run(spark, data_dir)))
 
 
-def list_invariant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month's lists checked against the rules they must keep."""
-    return audits.list_invariants(campaign_run(spark, data_dir))
+def list_invariant_checks(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The month's lists checked against the rules they must keep: those written under ``output_root``, if given."""
+    run = campaign_run(spark, data_dir)
+    if output_root is None:
+        return audits.list_invariants(run)
+    month = run.runs.campaign_months[0]
+    written = parse_list_names(read_send_lists(spark, output_root, f"*_Send_{month.month:02d}_{month.year}"))
+    return audits.list_invariants(run, written.drop("list_name"))
 
 
 def paper_list_quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,24 +34,47 @@ def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Store ``df`` as Parquet under the shared folder and return the stored table.
 
-    Cuts the lineage: later actions read the files instead of recomputing.
+    Cuts the lineage: later actions read the files instead of recomputing. With
+    ``partition_by``, a later filter on those columns reads only its own folders;
+    rows are gathered by them first, large partitions being split over several files.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "cohortcast", f"{label}-{uuid.uuid4().hex}")
+    if partition_by:
+        df.hint("rebalance", *map(F.col, partition_by)).write.partitionBy(*partition_by).parquet(path)
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """(file system, path) of a path in any store that Spark can reach."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def _month_mark(root: str, run_id: str, month: date) -> str:
+    return _join(root, "_runs", run_id, month.isoformat())
+
+
+def mark_month(spark: SparkSession, root: str, run_id: str, month: date) -> None:
+    """Note that the run ``run_id`` has written all lists of ``month`` under ``root``."""
+    fs, path = _file_system(spark, _month_mark(root, run_id, month))
+    fs.create(path, True).close()
+
+
+def month_marked(spark: SparkSession, root: str, run_id: str, month: date) -> bool:
+    return _fs_exists(spark, _month_mark(root, run_id, month))
+
+
 def list_written(spark: SparkSession, root: str, name: str) -> bool:
     """True when the list folder holds a completed write (its commit marker)."""
     return _fs_exists(spark, _join(root, name, "_SUCCESS"))
@@ -88,6 +111,15 @@ def write_send_lists(lists: DataFrame, root: str, months: list[date], regions: l
         return list(pool.map(one, todo))
 
 
+def write_summaries(summary: DataFrame, root: str, months: list[date], regions: list[str]) -> None:
+    """Write each region's validation counts beside its lists, as ``{Region}_Summary_{MM}_{YYYY}``."""
+    for month in months:
+        for region in regions:
+            rows = summary.where((F.col("campaign_month") == date_lit(month)) & (F.col("region") == region))
+            path = _join(root, f"{region}_Summary_{month.month:02d}_{month.year}")
+            rows.drop("campaign_month").write.mode("overwrite").option("header", True).csv(path)
+
+
 LIST_NAME_PATTERN = r"^(.+)_(eBox|Paper)_Send_([0-9]{2})_([0-9]{4})$"
 
 

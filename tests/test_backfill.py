@@ -39,3 +39,12 @@ def test_repeat_recipients_follow_the_lists(spark):
         prev = date(m.year - 1, 12, 1) if m.month == 1 else date(m.year, m.month - 1, 1)
         now, before = paper.get((m, r.region), set()), paper.get((prev, r.region), set())
         assert (r.paper, r.repeats) == (len(now), len(now & before))
+
+
+def test_stage_counts_of_several_months_equal_single_runs(spark):
+    folder = data_dir("odd")
+    run = backfill_jobs.backfill_run(spark, folder, MONTHS[1:])
+    counts = {tuple(r) for r in run.stage_counts().collect()}
+    for as_of in MONTHS[1:]:
+        single = campaign_jobs.campaign_stage_counts(spark, folder, as_of).collect()
+        assert {(date(as_of.year, as_of.month, 1), *r) for r in single} <= counts

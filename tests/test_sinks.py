@@ -79,15 +79,30 @@ def test_backfill_restart_redoes_only_missing_months(spark):
     folder = data_dir("sf0.001")
     dates = [date(2026, 5, 15), date(2026, 6, 15), date(2026, 7, 15)]
     full_root = tempfile.mkdtemp(prefix="backfill-full-")
-    full = sorted(map(tuple, backfill_jobs.backfill_lists(spark, folder, full_root, dates).collect()))
+    full = sorted(map(tuple, backfill_jobs.backfill_lists(spark, folder, full_root, dates, run_id="full").collect()))
     # A run stopped after its first month: only May is written.
     part_root = tempfile.mkdtemp(prefix="backfill-part-")
-    backfill_jobs.backfill_lists(spark, folder, part_root, dates[:1])
+    backfill_jobs.backfill_lists(spark, folder, part_root, dates[:1], run_id="fix")
     may = os.path.join(part_root, "Brussels_Paper_Send_05_2026", "_SUCCESS")
     stamp = os.path.getmtime(may)
-    resumed = sorted(map(tuple, backfill_jobs.backfill_lists(spark, folder, part_root, dates).collect()))
+    resumed = sorted(map(tuple, backfill_jobs.backfill_lists(spark, folder, part_root, dates, run_id="fix").collect()))
     assert resumed == full
     assert os.path.getmtime(may) == stamp
+    backfill_jobs.backfill_lists(spark, folder, part_root, dates[:1])  # another run replaces what is there
+    assert os.path.getmtime(may) > stamp
     single = sorted(map(tuple, campaign_jobs.campaign_send_list_rows(spark, folder, "2026-07-15").collect()))
     july = sorted((r, c, m) for (mo, r, c, m) in full if mo == date(2026, 7, 1))
     assert july == single
+
+
+def test_runs_replace_lists_and_leave_their_summary(spark):
+    folder, root = data_dir("sf0.001"), tempfile.mkdtemp(prefix="region-")
+    stale = _lists(spark, [(MONTH, "Brussels", "eBox", "1")])
+    sink.write_send_lists(stale, root, [MONTH], ["Brussels"], ["eBox"])
+    rows = campaign_jobs.brussels_send_lists(spark, folder, output_root=root)
+    written = sink.parse_list_names(sink.read_send_lists(spark, root)).select("channel", "member_id")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, rows.collect()))
+    summary = spark.read.option("header", True).csv(f"{root}/Brussels_Summary_07_2026").collect()
+    assert len(summary) == 1 and int(summary[0]["ebox_send"]) == rows.where("channel = 'eBox'").count()
+    manifest = campaign_jobs.delivery_manifest(spark, folder, output_root=root).collect()
+    assert {r.region for r in manifest if r.present} == {"Brussels"} and len(manifest) == 4
