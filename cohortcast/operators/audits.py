@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cohortcast.config import EBOX, PAPER
 from cohortcast.functions.ids import canonical_id, number_cell_id, strip_commas, trim_ws
+from cohortcast.functions.periods import RunSet, run_calendar, ts_lit
 from cohortcast.operators import eligibility as elig
+from cohortcast.operators import mailbox as mbox
 from cohortcast.operators.campaign import CampaignRun, union_all
 from cohortcast.operators.population import id_columns
 
@@ -110,6 +112,37 @@ def reach_by_age_band(run: CampaignRun) -> DataFrame:
     return out.withColumn("no_ebox", F.col("cohort") - F.col("ebox"))
 
 
+def lookback_scenarios(run: CampaignRun, lookbacks: list[int]) -> DataFrame:
+    """Sizes of the run's lists if a read made a member an active reader for other numbers of months.
+
+    One scan of the mailbox back to the longest look-back gives each member's
+    latest read; every look-back is then a count over the cohort. Output:
+    lookback_months, region, ebox_send, paper_send, no_ebox.
+    """
+    as_of = run.runs.first.as_of
+    reads = mbox.reader_last_reads(run.tables.mailbox, RunSet(as_of, max(lookbacks)), run.spec.settings)
+    follow_up = run._unread_by_region().select("region", "member_id")
+    cohort = (run.base_all.where(F.col("birth_month") == run.runs.first.data_month_number).select("region", "member_id")
+              .join(reads, "member_id", "left")
+              .join(follow_up.withColumn("unread", F.lit(True)), ["region", "member_id"], "left"))
+
+    def sizes(months: int) -> Column:
+        since = ts_lit(run_calendar(as_of, months).lookback_start)
+        active = F.coalesce(F.col("last_read") >= since, F.lit(False))
+        return F.struct(F.lit(months).alias("lookback_months"), F.count_if(active).alias("ebox_send"),
+                        F.count_if(~active).alias("no_ebox"),
+                        F.count_if(~active & F.col("unread").isNull()).alias("paper_only"))
+
+    counts = cohort.groupBy("region").agg(F.array(*map(sizes, lookbacks)).alias("sizes")) \
+        .select("region", F.inline("sizes"))
+    grid = run.run_grid().select("region", F.explode(F.lit(lookbacks)).alias("lookback_months"))
+    unread = follow_up.groupBy("region").agg(F.count(F.lit(1)).alias("unread"))
+    out = grid.join(counts, ["region", "lookback_months"], "left").join(unread, "region", "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint")
+    return out.select("lookback_months", "region", count("ebox_send").alias("ebox_send"),
+                      (count("paper_only") + count("unread")).alias("paper_send"), count("no_ebox").alias("no_ebox"))
+
+
 # -- lists ---------------------------------------------------------------------
 
 def both_channels(run: CampaignRun) -> DataFrame:

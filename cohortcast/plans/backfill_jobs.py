@@ -87,6 +87,11 @@ def monthly_campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.validation_summary()
 
 
+def backfill_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and ids after each stage of every monthly run of the data span: shows in which month members were lost."""
+    return backfill_run(spark, data_dir, span_run_dates()).stage_counts()
+
+
 def repeat_paper_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and month, paper-list members who were also on the previous month's paper list.
 

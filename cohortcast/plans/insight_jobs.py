@@ -162,6 +162,11 @@ def list_invariant_checks(spark: SparkSession, data_dir: str, output_root: str |
     return audits.list_invariants(run, written.drop("list_name"))
 
 
+def lookback_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month's list sizes if a read counted for 3 to 30 months: plans the print volume."""
+    return audits.lookback_scenarios(campaign_run(spark, data_dir), [3, 6, 12, 18, 24, 30])
+
+
 def paper_list_quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 1% random sample of each paper list for a manual check."""
     return audits.paper_sample(campaign_run(spark, data_dir), seed=7, fraction=0.01)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
-from cohortcast.plans import backfill_jobs, campaign_jobs
+from cohortcast.plans import backfill_jobs, campaign_jobs, insight_jobs
 
 from conftest import data_dir
 
@@ -48,3 +49,14 @@ def test_stage_counts_of_several_months_equal_single_runs(spark):
     for as_of in MONTHS[1:]:
         single = campaign_jobs.campaign_stage_counts(spark, folder, as_of).collect()
         assert {(date(as_of.year, as_of.month, 1), *r) for r in single} <= counts
+
+
+def test_lookback_scenarios_equal_runs_with_that_setting(spark):
+    folder = data_dir("sf0.01")
+    got = {(r.lookback_months, r.region): tuple(r)[2:] for r in insight_jobs.lookback_scenarios(spark, folder).collect()}
+    assert len(got) == 12 and len(set(got.values())) > 2
+    for months in (3, 18, 30):
+        settings = replace(campaign_jobs.CAMPAIGN, lookback_months=months)
+        run = campaign_jobs.campaign_run(spark, folder, settings=settings)
+        for r in run.validation_summary().collect():
+            assert got[months, r.region] == (r.ebox_send, r.paper_send, r.no_ebox)
