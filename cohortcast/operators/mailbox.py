@@ -69,6 +69,18 @@ def _end_of_month_second(ts: Column) -> Column:
                                 F.lit(23), F.lit(59), F.lit(59))
 
 
+def left_unread(settings: CampaignSettings) -> Column:
+    """Predicate of a delivered, unread campaign reminder (any channel) that belongs to a month.
+
+    A month ends at 23:59:59; a time within the last second after it belongs to no month.
+    """
+    received = F.col("received_ts")
+    return ((F.col("org") == settings.org) & (F.col("is_read") == 0)
+            & (F.col("notify_status") == "DELIVERED")
+            & F.col("doc_name").startswith(settings.reminder_prefix)
+            & (received <= _end_of_month_second(received)))
+
+
 def unread_reminders(mailbox: DataFrame, runs: RunSet, settings: CampaignSettings) -> DataFrame:
     """Ids that left the campaign reminder of each run's data month unread.
 
@@ -80,12 +92,7 @@ def unread_reminders(mailbox: DataFrame, runs: RunSet, settings: CampaignSetting
     lo = min(c.data_start for c in runs.calendars)
     hi = max(c.data_end for c in runs.calendars)
     received = F.col("received_ts")
-    rows = mailbox.where(
-        (F.col("org") == settings.org) & (F.col("is_read") == 0)
-        & (F.col("notify_status") == "DELIVERED")
-        & F.col("doc_name").startswith(settings.reminder_prefix)
-        & (received >= ts_lit(lo)) & (received <= ts_lit(hi))
-        & (received <= _end_of_month_second(received)))
+    rows = mailbox.where(left_unread(settings) & (received >= ts_lit(lo)) & (received <= ts_lit(hi)))
     month = F.add_months(F.trunc(F.to_date(received), "month"), 1)
     if runs.single:
         tagged = rows.select(runs.month_col().alias("campaign_month"),
@@ -104,11 +111,7 @@ def unread_reminder_months(mailbox: DataFrame, first_data_month: datetime | None
     Output: data_month (date, first day), member_id.
     """
     received = F.col("received_ts")
-    cond = ((F.col("org") == settings.org) & (F.col("is_read") == 0)
-            & (F.col("notify_status") == "DELIVERED")
-            & F.col("doc_name").startswith(settings.reminder_prefix)
-            & (received <= ts_lit(last_data_end))
-            & (received <= _end_of_month_second(received)))
+    cond = left_unread(settings) & (received <= ts_lit(last_data_end))
     if first_data_month is not None:
         cond = cond & (received >= ts_lit(first_data_month))
     rows = mailbox.where(cond)

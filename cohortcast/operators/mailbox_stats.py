@@ -57,40 +57,38 @@ def read_delays(mailbox: DataFrame, settings: CampaignSettings | None = None) ->
 
 def exact_rank_values(df: DataFrame, keys: list[str], value: str, q: float,
                       accuracy: int = 10_000) -> DataFrame:
-    """Per group, the value at rank ``ceil(q*n)`` of the ascending order, computed exactly.
+    """Per group, its size, extremes and the value at rank ``ceil(q*n)`` of the ascending order, all exact.
 
     A group is never gathered into one task: an approximate percentile (whose
-    rank error is at most n/accuracy) brackets the target rank, rows below the
-    bracket are only counted, and only the bracket (about 4n/accuracy rows) is
-    ranked. Output: keys..., n, value_at_rank.
+    rank error is at most n/accuracy) brackets the target rank. Rows below the
+    bracket become one count, and equal values inside it (about 4n/accuracy
+    rows besides ties) are counted before they are ranked. The groups
+    themselves must be few. Output: keys..., n, lowest, value_at_rank, highest.
     """
     lo_q, hi_q = max(0.0, q - 2.0 / accuracy), min(1.0, q + 2.0 / accuracy)
     v = F.col(value)
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.percentile_approx(v, F.lit(lo_q), F.lit(accuracy)).alias("_lo"),
-                  F.percentile_approx(v, F.lit(hi_q), F.lit(accuracy)).alias("_hi")))
-    stats = stats.withColumn("_target", F.ceil(F.lit(q) * F.col("_n")).cast("long"))
-    stats = stats.withColumn("_target", F.greatest(F.col("_target"), F.lit(1)))
-    tagged = df.select(*keys, v.alias("_v")).join(stats, keys)
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-    w = Window.partitionBy(*keys).orderBy("_v")
-    ranked = inside.join(below, keys).withColumn("_pos", F.col("_below") + F.row_number().over(w))
-    picked = ranked.where(F.col("_pos") == F.col("_target")).select(*keys, F.col("_n").alias("n"),
-                                                                    F.col("_v").alias("value_at_rank"))
-    return picked
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min(v).alias("lowest"), F.max(v).alias("highest"),
+        F.percentile_approx(v, F.lit(lo_q), F.lit(accuracy)).alias("_lo"),
+        F.percentile_approx(v, F.lit(hi_q), F.lit(accuracy)).alias("_hi"))
+    counted = (df.select(*keys, v.alias("_v")).join(F.broadcast(stats.select(*keys, "_lo", "_hi")), keys)
+               .where(F.col("_v") <= F.col("_hi"))
+               .groupBy(*keys, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("value_at_rank"))
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    upto = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("value_at_rank"))
+                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    target = F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1))
+    return (counted.withColumn("_upto", upto).join(stats, keys)
+            .where((F.col("_upto") >= target) & (F.col("_upto") - F.col("_rows") < target))
+            .select(*keys, "n", "lowest", "value_at_rank", "highest"))
 
 
 def read_latency_by_month(mailbox: DataFrame, settings: CampaignSettings) -> DataFrame:
     """Per month of delivery: documents, min, lower-median and max hours to read (exact)."""
-    delays = read_delays(mailbox, settings).withColumn("month", F.trunc(F.to_date("received_ts"), "month"))
-    basic = delays.groupBy("month").agg(F.count(F.lit(1)).alias("documents"),
-                                        F.min("hours").alias("min_hours"), F.max("hours").alias("max_hours"))
-    median = exact_rank_values(delays, ["month"], "hours", 0.5).select(
-        "month", F.col("value_at_rank").alias("median_hours"))
-    return (basic.join(median, "month", "left")
-            .select("month", "documents", "min_hours", "median_hours", "max_hours"))
+    delays = read_delays(mailbox, settings).select(F.trunc(F.to_date("received_ts"), "month").alias("month"), "hours")
+    return exact_rank_values(delays, ["month"], "hours", 0.5).select(
+        "month", F.col("n").alias("documents"), F.col("lowest").alias("min_hours"),
+        F.col("value_at_rank").alias("median_hours"), F.col("highest").alias("max_hours"))
 
 
 def reminder_read_rate(mailbox: DataFrame, settings: CampaignSettings, within_days: int = 30) -> DataFrame:
@@ -169,39 +167,16 @@ def approx_latency_quantiles(mailbox: DataFrame, accuracy: int = 10_000) -> Data
                       F.col("_q")[2].alias("p99_hours"))
 
 
-def heavy_recipients(mailbox: DataFrame, min_share: float = 0.01, candidate_share: float = 0.005,
-                     report_share: float = 0.0075) -> DataFrame:
+def heavy_recipients(mailbox: DataFrame, report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Recipients holding an outsized share of mailbox rows, without counting every recipient.
 
-    A recipient with share >= ``min_share`` overall has at least that share in
-    some partition, so each partition keeps only its local ids above
-    ``candidate_share`` (at most 1/candidate_share of them) and reports its
-    row total. Only those candidates are then counted exactly; ids at or above
-    ``report_share`` are reported. Output: member_id, share_estimate.
+    One pass with a frequent-items sketch, whose counts are off by at most about
+    2/``tracked`` of the rows; at most 1/``report_share`` ids can reach the
+    share. Output: member_id, share_estimate.
     """
-    from cohortcast.sinks.lists import materialize
-
     ids = mailbox.select(canonical_id("recipient_id").alias("member_id")).where(F.col("member_id").isNotNull())
-
-    def local_heavy(batches):
-        import pandas as pd
-        counts: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf["member_id"].value_counts()
-            total += int(vc.sum())
-            for key, n in vc.items():
-                counts[key] = counts.get(key, 0) + int(n)
-        keep = [key for key, n in counts.items() if n >= candidate_share * total]
-        yield pd.DataFrame({"member_id": pd.Series(keep + [None], dtype="object"),
-                            "n": pd.Series([counts[k] for k in keep] + [total], dtype="int64")})
-
-    local = materialize(ids.mapInPandas(local_heavy, "member_id string, n long"), "heavy-candidates")
-    total = local.where(F.col("member_id").isNull()).agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return local.where(F.lit(False)).select("member_id", F.lit(0.0).alias("share_estimate"))
-    candidates = local.where(F.col("member_id").isNotNull()).select("member_id").distinct()
-    counted = (ids.join(candidates, "member_id", "left_semi")
-               .groupBy("member_id").agg(F.count(F.lit(1)).alias("_rows")))
-    shares = counted.select("member_id", (F.col("_rows") / F.lit(float(total))).alias("share_estimate"))
-    return shares.where(F.col("share_estimate") >= report_share)
+    most = int(2 / report_share)
+    found = ids.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(member_id, {most}, {tracked})").alias("top"))
+    return (found.select("rows", F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("member_id"), (F.col("t.count") / F.col("rows")).alias("share_estimate"))
+            .where(F.col("share_estimate") >= report_share))

@@ -7,14 +7,16 @@ rows. ``availableNow`` processes everything that has arrived and then stops,
 which is how a scheduled run consumes the feed; a long-running deployment
 uses a processing-time trigger instead.
 
-State stays per key: one entry per document id, member id or (day, org).
-Member-id sets are kept distinct batch by batch (see ``drain_distinct``), so
-a recipient with a large share of the feed never lands in one state partition.
+Member sets need no state: every micro-batch is combined as a batch and logged
+once (see ``drain_log``), with what decides whether a member counts for a month,
+so one log serves all later runs and a recipient with a large share of the feed
+is one row per task.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,8 +27,8 @@ from pyspark.sql import types as T
 from cohortcast import schemas
 from cohortcast.config import CampaignSettings
 from cohortcast.functions.ids import canonical_id, opt_out_key
-from cohortcast.functions.periods import run_calendar, ts_lit
-from cohortcast.operators.mailbox import _end_of_month_second, inbox_reads
+from cohortcast.functions.periods import date_lit, run_calendar, ts_lit
+from cohortcast.operators.mailbox import inbox_reads, left_unread
 from cohortcast.sources.tables import cast_to
 
 
@@ -67,49 +69,33 @@ def feed_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir}/{name}.parquet"
 
 
-def drain_append(stream: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Run ``stream`` to the end of the available input into a Parquet sink; return the sink as a table."""
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True).start(paths.sink))
-    query.awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(paths.sink)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
-def drain_distinct(stream: DataFrame, paths: StreamPaths, key: str) -> DataFrame:
-    """Run ``stream`` to the end of its input, keeping each ``key`` once; return the kept rows.
+def drain_log(stream: DataFrame, paths: StreamPaths, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``stream`` to the end of its input, logging ``combine`` of every micro-batch; return the whole log.
 
-    Every micro-batch is made distinct as a batch (combined map-side, so a key
-    holding a large share of the rows costs one partial row per task), rows
-    whose key an earlier batch kept are dropped with an anti-join, and the rest
-    is written under ``batch=<id>``. A replayed batch overwrites its own folder
-    and only looks at earlier batches, so a restart neither loses nor repeats
-    keys.
+    Batches are written under ``batch=<id>`` and never read again while the
+    stream runs; a replayed batch overwrites its own folder. The log may hold a
+    key once per batch, so readers combine it once more.
     """
-    sink = paths.sink
-    columns = list(stream.columns)
-    stored = T.StructType(list(stream.schema.fields) + [T.StructField("batch", T.LongType())])
+    schema = combine(stream).schema
 
     def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates([key])
-        if _exists(spark, sink):
-            seen = (spark.read.schema(stored).parquet(sink)
-                    .where(F.col("batch") < epoch).select(key))
-            new = new.join(seen, key, "left_anti")
-        new.write.mode("overwrite").parquet(f"{sink}/batch={epoch}")
+        combine(batch).write.mode("overwrite").parquet(f"{paths.sink}/batch={epoch}")
 
     drain_batches(stream, paths, "append", write)
-    spark = stream.sparkSession
-    if not _exists(spark, sink):
-        return spark.createDataFrame([], T.StructType(stored.fields[:-1]))
-    return spark.read.schema(stored).parquet(sink).select(*columns)
+    return _kept(stream.sparkSession, paths, schema)
+
+
+def _kept(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
+    """What the sink holds; no rows before its first batch."""
+    if not _exists(spark, paths.sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths.sink).select(*schema.names)
 
 
 def drain_batches(stream: DataFrame, paths: StreamPaths, output_mode: str, handler) -> None:
@@ -123,27 +109,32 @@ def drain_batches(stream: DataFrame, paths: StreamPaths, output_mode: str, handl
 # -- member sets ------------------------------------------------------------------
 
 def readers_stream(mailbox: DataFrame, paths: StreamPaths, as_of: date, settings: CampaignSettings) -> DataFrame:
-    """Active eBox readers for ``as_of``, kept up to date as mailbox rows arrive. Output: member_id."""
+    """Active eBox readers for ``as_of``, kept up to date as mailbox rows arrive. Output: member_id.
+
+    The log keeps latest reads, so a member drops out once their last one is
+    older than the look-back of a later run.
+    """
     since = run_calendar(as_of, settings.lookback_months).lookback_start
-    ids = (mailbox.where(inbox_reads(mailbox, settings) & (F.col("read_ts") >= ts_lit(since)))
-           .select(canonical_id("recipient_id").alias("member_id"))
-           .where(F.col("member_id").isNotNull()))
-    return drain_distinct(ids, paths, "member_id")
+    reads = (mailbox.where(inbox_reads(mailbox, settings))
+             .select(canonical_id("recipient_id").alias("member_id"), "read_ts")
+             .where(F.col("member_id").isNotNull()))
+    log = drain_log(reads, paths, lambda batch: batch.groupBy("member_id").agg(F.max("read_ts").alias("last_read")))
+    return log.where(F.col("last_read") >= ts_lit(since)).select("member_id").distinct()
 
 
 def unread_reminders_stream(mailbox: DataFrame, paths: StreamPaths, as_of: date,
                             settings: CampaignSettings) -> DataFrame:
-    """Recipients who left the data month's reminder unread, collected as rows arrive. Output: member_id."""
+    """Recipients who left the data month's reminder unread, collected as rows arrive. Output: member_id.
+
+    The log keeps the month of each reminder, so every run takes its own.
+    """
     cal = run_calendar(as_of, settings.lookback_months)
-    received = F.col("received_ts")
-    ids = (mailbox.where((F.col("org") == settings.org) & (F.col("is_read") == 0)
-                         & (F.col("notify_status") == "DELIVERED")
-                         & F.col("doc_name").startswith(settings.reminder_prefix)
-                         & (received >= ts_lit(cal.data_start)) & (received <= ts_lit(cal.data_end))
-                         & (received <= _end_of_month_second(received)))
-           .select(canonical_id("recipient_id").alias("member_id"))
+    ids = (mailbox.where(left_unread(settings))
+           .select(F.trunc(F.to_date("received_ts"), "month").alias("data_month"),
+                   canonical_id("recipient_id").alias("member_id"))
            .where(F.col("member_id").isNotNull()))
-    return drain_distinct(ids, paths, "member_id")
+    log = drain_log(ids, paths, DataFrame.distinct)
+    return log.where(F.col("data_month") == date_lit(cal.data_month)).select("member_id").distinct()
 
 
 def opt_out_stream(signals: DataFrame, paths: StreamPaths, settings: CampaignSettings) -> DataFrame:
@@ -153,16 +144,33 @@ def opt_out_stream(signals: DataFrame, paths: StreamPaths, settings: CampaignSet
     """
     keys = (signals.where((F.col("signal_id") == settings.opt_out_signal) & (F.col("inactive") == 0))
             .select(opt_out_key("target_id").alias("member_key")))
-    return drain_distinct(keys, paths, "member_key")
+    return drain_log(keys, paths, DataFrame.distinct).distinct()
 
 
 def dedup_stream(mailbox: DataFrame, paths: StreamPaths) -> DataFrame:
     """Each mailbox document delivered once downstream although the feed repeats some.
 
-    Repeats may arrive any time later, so the state holds every document id
-    (use the RocksDB state store for large feeds).
+    Copies of a document are equal in all columns, the load time included, so a
+    batch is compared only with what earlier batches kept of the same load days.
+    No state grows with the history, however late a copy arrives.
     """
-    return drain_append(mailbox.dropDuplicates(["document_id"]), paths)
+    stored = T.StructType([*mailbox.schema.fields, T.StructField("batch", T.LongType()),
+                           T.StructField("load_day", T.DateType())])
+    same = ["load_day", "document_id"]
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("load_day", F.to_date("loaded_ts"))
+        new = rows.dropDuplicates(["document_id"])
+        if _exists(spark, paths.sink):
+            days = F.broadcast(rows.select("load_day").distinct())  # one row per calendar day
+            seen = (spark.read.schema(stored).parquet(paths.sink).where(F.col("batch") < epoch)
+                    .join(days, "load_day", "left_semi").select(*same))
+            new = new.join(seen, same, "left_anti").select(*rows.columns)
+        new.write.mode("overwrite").partitionBy("load_day").parquet(f"{paths.sink}/batch={epoch}")
+
+    drain_batches(mailbox, paths, "append", write)
+    return _kept(mailbox.sparkSession, paths, mailbox.schema)
 
 
 # -- aggregates --------------------------------------------------------------------
@@ -201,25 +209,12 @@ def daily_volume_stream(mailbox: DataFrame, paths: StreamPaths) -> DataFrame:
 def new_readers_stream(mailbox: DataFrame, paths: StreamPaths, settings: CampaignSettings) -> DataFrame:
     """Per day, members whose first qualifying read (by load time) falls on it; order of arrival does not matter.
 
-    The stream keeps each member's earliest load time and logs every change per
-    micro-batch (idempotently, by batch id); the daily counts are taken from
-    the earliest logged time per member. Output: day, new_readers.
+    The log keeps each member's earliest load time per micro-batch; the daily
+    counts are taken from the earliest of them. Output: day, new_readers.
     """
-    ids = (mailbox.where(inbox_reads(mailbox, settings))
-           .select(canonical_id("recipient_id").alias("member_id"), "loaded_ts")
-           .where(F.col("member_id").isNotNull()))
-    first = ids.groupBy("member_id").agg(F.min("loaded_ts").alias("first_loaded"))
-    log = f"{paths.sink}/changes"
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch={epoch}")
-
-    drain_batches(first, paths, "update", write)
-    spark = mailbox.sparkSession
-    changes = spark.read.schema("member_id string, first_loaded timestamp_ntz, batch long").parquet(log)
-    per_member = changes.groupBy("member_id").agg(F.min("first_loaded").alias("first_loaded"))
-    return (per_member.groupBy(F.to_date("first_loaded").alias("day"))
-            .agg(F.count(F.lit(1)).alias("new_readers")))
-
-
-
+    reads = (mailbox.where(inbox_reads(mailbox, settings))
+             .select(canonical_id("recipient_id").alias("member_id"), "loaded_ts")
+             .where(F.col("member_id").isNotNull()))
+    log = drain_log(reads, paths, lambda batch: batch.groupBy("member_id").agg(F.min("loaded_ts").alias("first_loaded")))
+    return (log.groupBy("member_id").agg(F.min("first_loaded").alias("first_loaded"))
+            .groupBy(F.to_date("first_loaded").alias("day")).agg(F.count(F.lit(1)).alias("new_readers")))

@@ -56,6 +56,18 @@ def test_heavy_recipients_match_exact_shares(spark):
         assert shares[m] >= 0.005 and abs(s - shares[m]) <= 0.001
 
 
+def test_exact_rank_with_many_equal_values(spark):
+    """A third of the values are equal and cover the middle rank; one group has a single row."""
+    from cohortcast.operators.mailbox_stats import exact_rank_values
+    values = {"ties": [float(i) for i in range(40)] + [40.0] * 40 + [50.0 + i for i in range(41)],
+              "spread": [float(i * i) for i in range(100)], "single": [7.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "k string, v double")
+    for q in (0.25, 0.5, 0.9):
+        got = {r.k: tuple(r)[1:] for r in exact_rank_values(df, ["k"], "v", q).collect()}
+        assert got == {k: (len(vs), min(vs), sorted(vs)[math.ceil(q * len(vs)) - 1], max(vs))
+                       for k, vs in values.items()}
+
+
 def test_paper_sample_is_exact_size_subset_and_repeatable(spark):
     paper = {(r.region, r.member_id) for r in campaign_jobs.paper_send_list(spark, ODD).collect()}
     sample = [(r.region, r.member_id) for r in insight_jobs.paper_list_quality_sample(spark, ODD).collect()]

@@ -19,6 +19,8 @@ JOBS = [
     insight_jobs.id_cleaning_report,
     insight_jobs.population_overlap_wallonia,
     insight_jobs.top_recipients,
+    insight_jobs.read_latency_stats,
+    insight_jobs.approx_heavy_recipients,
     insight_jobs.list_invariant_checks,
 ]
 

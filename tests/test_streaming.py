@@ -75,6 +75,28 @@ def test_new_readers_stream_matches_batch(spark):
     assert _rows(stream_jobs.new_readers_stream(spark, folder)) == _rows(first)
 
 
+def test_one_log_serves_successive_months(spark):
+    """A stream resumed for a later run gives that run's members, not those of the first."""
+    folder = data_dir("sf0.01")
+    for stream, batch in ((stream_jobs.readers_stream, campaign_jobs.active_ebox_readers),
+                          (stream_jobs.unread_reminders_stream, campaign_jobs.unread_reminder_recipients)):
+        root = tempfile.mkdtemp(prefix="months-")
+        found = []
+        for as_of in ("2025-07-15", "2026-06-15", "2026-07-15"):
+            found.append(_rows(stream(spark, folder, root=root, as_of=as_of)))
+            assert found[-1] == _rows(batch(spark, folder, as_of=as_of))
+        assert found[0] != found[-1]
+
+
+def test_copies_in_a_later_file_are_dropped(spark):
+    """Every document arrives a second time with a later file."""
+    mailbox = CampaignTables.load(spark, data_dir("odd")).mailbox
+    feed, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    for _ in range(2):
+        mailbox.coalesce(1).write.mode("append").parquet(os.path.join(feed, "mailbox.parquet"))
+        assert _rows(stream_jobs.mailbox_dedup_stream(spark, feed, root=root)) == _rows(mailbox.distinct())
+
+
 def test_member_set_stream_resumes_without_repeats(spark):
     """Signals arrive in two files; the second run adds only keys not kept before."""
     src = data_dir("odd")
