@@ -28,12 +28,17 @@ TITLES = {"f": "Mrs|Ms|Miss|Madame|Mme|Frau|Señora|Sra|Г-жа|Госпожа",
 SYLLABLES = {"latin": "ba den kor lin mar nes pol ran sen tor vel win",
              "cyrillic": "ба ден кор лин мар нес пол ран сен тор вел зин"}
 NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}"
+# What stands before a secret, as in: password=, TOKEN = ", "secret": '
+SET = r"[=:][ \t]{0,8}"
+SECRET = rf"\b(?i:password|passwd|pwd|secret|token)[\"']?[ \t]{{0,8}}{SET}"
+BEFORE = 32  # characters that hold any such start, or a title
 
 # Kinds in the order in which they are tried at a place in the text.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "key": r"(?=[Ags])(?:\bAKIA[A-Z0-9]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36,}\b|\bsk-[A-Za-z0-9]{20,}\b)",
-    "password": r"(?<=[=:])(?<=\b(?:password|passwd|pwd|secret|token)[=:])[^\s,;\"']{4,}",
+    "password": rf"(?<=[=: \t\"'])(?<![^=: \t][ \t])(?<={SET}[\"']?)(?:(?<={SECRET}\")[^\"\r\n]{{4,}}+(?=\")"
+                rf"|(?<={SECRET}')[^'\r\n]{{4,}}+(?=')|(?<={SECRET}[\"']?)[^\s,;\"']{{4,}})",
     "account": r"(?=[A-Z])\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "address": r"(?=[0-9])(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?=[0-9])(?<![0-9-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
@@ -49,12 +54,11 @@ PLAIN = r"[^\p{L}\p{N}]"
 
 def _kind(entity: Column, before: Column) -> Column:
     """The first kind whose pattern fits; what needs a preceding word is told by that word."""
-    titled = before.rlike(rf"(?:{TITLES['f']}|{TITLES['m']})\.? $")
-    named = before.rlike(r"(?:password|passwd|pwd|secret|token)[=:]$")
-    out = F.when(named, "password").when(titled & entity.rlike(rf"^{NAME}$"), "person")
+    told = {"password": before.rlike(rf"{SECRET}[\"']?$"),
+            "person": before.rlike(rf"(?:{TITLES['f']}|{TITLES['m']})\.? $") & entity.rlike(rf"^{NAME}$")}
+    out = F
     for kind, pattern in PATTERNS.items():
-        if kind not in ("password", "person"):
-            out = out.when(entity.rlike(f"^(?:{pattern})$"), kind)
+        out = out.when(told[kind] if kind in told else entity.rlike(f"^(?:{pattern})$"), kind)
     return out.otherwise("other")
 
 
@@ -181,7 +185,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     cut = texts.select(F.xxhash64("text").alias("version"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("entities"),
                        F.split("text", ANY, -1).alias("between")).where("size(entities) > 0")
     places = cut.select("version", F.posexplode(F.expr(
-        "transform(entities, (e, i) -> struct(e as entity, right(between[i], 12) as before))")).alias("at", "place")) \
+        f"transform(entities, (e, i) -> struct(e as entity, right(between[i], {BEFORE}) as before))")).alias("at", "place")) \
         .select("version", "at", F.col("place.entity").alias("entity"), F.col("place.before").alias("before"))
     places = places.withColumn("kind", _kind(F.col("entity"), F.col("before"))) \
         .withColumn("gender", F.when(F.col("kind") == "person", _gender(F.col("before"))).otherwise("")) \
