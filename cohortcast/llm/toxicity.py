@@ -1,11 +1,10 @@
 """Toxicity scores from the nearest labelled examples, with the examples as evidence.
 
-Documents are vectors of TF-IDF weights over the terms that tell toxic examples
-from clean ones. A score is the distance-weighted vote of the nearest examples
-by exact cosine, calibrated on the examples themselves (each one scored without
-its own vote). The examples sit in an inverted index whose postings are cut into
-blocks; a block's largest weights bound every score in it, so blocks that cannot
-reach the nearest ones found so far are skipped without changing the result.
+Documents are vectors of TF-IDF weights over every word of the examples; words
+that tell toxic examples from clean ones weigh more. A score is the
+distance-weighted vote of the nearest examples by exact cosine, calibrated on the
+examples themselves (each one scored without its own vote). The examples sit in
+an inverted index, so a document is compared only where it shares words.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import InitVar, dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,58 +28,53 @@ EVIDENCE = T.ArrayType(T.StructType([T.StructField("example", T.StringType()),
                                      T.StructField("similarity", T.DoubleType()),
                                      T.StructField("toxic", T.IntegerType())]))
 NEAREST = 15
-BLOCK = 64
 SHOWN = 5
+EMPHASIS = 3.0  # of telling words; without it, what a text is about outweighs its tone
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled vectors in an inverted index with block maxima."""
+    """Labelled vectors in an inverted index: the postings of term t start at ``starts[t]``."""
 
-    weights: dict[bytes, tuple[int, float]]
-    vectors: list[dict[int, float]]
+    terms: dict[bytes, int]
+    weights: np.ndarray  # of each term
+    vectors: InitVar[list[tuple[np.ndarray, np.ndarray]]]  # terms and weights of each example
     ids: list[str]
     toxic: np.ndarray
     share: np.ndarray  # rows of the whole training table that one example stands for
-    postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        blocks = -(-len(self.vectors) // BLOCK)
-        self.highest = np.zeros((len(self.weights), max(1, blocks)))
-        raw: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for row, vector in enumerate(self.vectors):
-            for term, weight in vector.items():
-                raw.setdefault((term, row // BLOCK), []).append((row % BLOCK, weight))
-        for (term, block), entries in raw.items():
-            rows, weights = zip(*entries)
-            self.postings[term, block] = np.array(rows), np.array(weights)
-            self.highest[term, block] = max(weights)
-
-    def vector(self, words: list[bytes]) -> dict[int, float]:
-        """Unit-length TF-IDF weights of the words the index knows."""
-        found = Counter(filter(self.weights.__contains__, words))
-        raw = {self.weights[w][0]: (1 + math.log(n)) * self.weights[w][1] for w, n in found.items()}
-        norm = math.sqrt(sum(x * x for x in raw.values()))
-        return {t: x / norm for t, x in sorted(raw.items())} if norm else {}
-
-    def nearest(self, vector: dict[int, float], without: int = -1) -> list[tuple[float, int]]:
+
+    def __post_init__(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        terms = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)])
+        order = np.argsort(terms, kind="stable")
+        self.starts = np.searchsorted(terms[order], np.arange(len(self.terms) + 1))
+        self.rows = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])[order]
+        self.values = np.concatenate([np.zeros(0), *(w for _, w in vectors)])[order]
+
+    def vector(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and unit-length TF-IDF weights of the words the index knows."""
+        found = np.sort(np.fromiter(map(self.terms.get, words, repeat(-1)), np.int64, len(words)))
+        found = found[np.searchsorted(found, 0):]
+        first = np.flatnonzero(np.diff(found, prepend=-1))
+        terms = found[first]
+        raw = (1 + np.log(np.diff(first, append=len(found)))) * self.weights[terms]
+        return terms, raw / math.sqrt(raw @ raw) if len(raw) else raw
+
+    def nearest(self, vector: tuple[np.ndarray, np.ndarray], without: int = -1) -> list[tuple[float, int]]:
         """(cosine, example row) of the nearest examples, nearest first, ties to the smaller row."""
-        terms = list(vector)
-        bounds = np.array([vector[t] for t in terms]) @ self.highest[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            floor = best[-1][0] if len(best) == NEAREST else 0.0
-            if bounds[block] <= 0 or bounds[block] < floor - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term in terms:
-                if entry := self.postings.get((term, block)):
-                    scores[entry[0]] += vector[term] * entry[1]
-            rows = np.flatnonzero((scores > 0) & (scores >= floor - 1e-12))
-            best += [(round(float(scores[r]), 12), block * BLOCK + int(r)) for r in rows
-                     if block * BLOCK + int(r) != without]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:NEAREST]
-        return best
+        terms, weights = vector
+        starts = self.starts[terms]
+        sizes = self.starts[terms + 1] - starts
+        ends = np.cumsum(sizes)
+        if not len(ends) or not ends[-1]:
+            return []
+        at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
+        scores = np.bincount(self.rows[at], np.repeat(weights, sizes) * self.values[at], len(self.ids)).round(12)
+        if without >= 0:
+            scores[without] = 0
+        floor = np.partition(scores, -NEAREST)[-NEAREST] if len(scores) > NEAREST else 0
+        rows = np.flatnonzero((scores >= floor) & (scores > 0))
+        rows = rows[np.argsort(-scores[rows], kind="stable")[:NEAREST]]
+        return list(zip(scores[rows].tolist(), rows.tolist()))
 
     def vote(self, found: list[tuple[float, int]]) -> float:
         weights = [s * self.share[row] for s, row in found]
@@ -90,11 +85,10 @@ class ExampleIndex:
 class ToxicityModel:
     index: ExampleIndex
     steps: tuple[list[float], list[float]]  # votes and the share of toxic rows at each
-    unknown: float  # share of toxic rows among those without any known term
+    unknown: float  # share of toxic rows among those without any word
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
-        vector = self.index.vector(words_of(text))
-        found = self.index.nearest(vector) if vector else []
+        found = self.index.nearest(self.index.vector(words_of(text)))
         if not found:
             return self.unknown, []
         score = float(np.interp(self.index.vote(found), *self.steps))
@@ -118,9 +112,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn from labelled documents.
 
     The examples are at most ``per_class`` labelled documents of each class,
-    chosen by a hash of their id; the terms are at most ``most_terms`` words
-    that are at least three times as common in one class. Document frequencies
-    are counted over all of ``docs``. Labels other than 0 and 1 are left out.
+    chosen by a hash of their id; the terms are all their words. At most
+    ``most_terms`` words that are at least three times as common in one class
+    weigh more. Document frequencies are counted over all of ``docs``. Labels
+    other than 0 and 1 are left out.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")) \
         .where("id is not null and toxic in (0, 1)")
@@ -131,30 +126,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = stored(texts.join(F.broadcast(chosen), "id"), "examples")  # two bounded samples
     n = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    weights = _term_weights(texts, examples, most_terms) if n.get(0) and n.get(1) else {}
+    terms, weights = _term_weights(texts, examples, most_terms) if n.get(0) and n.get(1) else ({}, np.zeros(0))
 
-    index = ExampleIndex(weights, [], [], np.zeros(0), np.zeros(0))
+    index = ExampleIndex(terms, weights, [], [], np.zeros(0), np.zeros(0))
     shared = examples.sparkSession.sparkContext.broadcast(index)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [shared.value.vector(words_of(t)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.string()), batch.column(2),
-                                              pa.array([list(v) for v in made], pa.list_(pa.int32())),
-                                              pa.array([list(v.values()) for v in made], pa.list_(pa.float64()))],
+                                              pa.array([t for t, _ in made], pa.list_(pa.int64())),
+                                              pa.array([w for _, w in made], pa.list_(pa.float64()))],
                                              ["id", "toxic", "terms", "weights"])
 
-    rows = examples.mapInArrow(vectors, "id string, toxic int, terms array<int>, weights array<double>").collect()
-    rows.sort(key=lambda r: (r["terms"], r["weights"], r["id"]))  # alike examples share blocks, for tight maxima
+    rows = examples.mapInArrow(vectors, "id string, toxic int, terms array<long>, weights array<double>").collect()
+    rows.sort(key=lambda r: (r["id"], r["toxic"]))
     share = {k: sizes[k] / n[k] for k in n}
     weigh = np.array([share[r["toxic"]] for r in rows])
     toxic = np.array([r["toxic"] for r in rows])
     blank = np.array([not r["terms"] for r in rows], bool)
     unknown = float((weigh * toxic)[blank].sum() / weigh[blank].sum()) if blank.any() else 0.0
     rows = [r for r in rows if r["terms"]]
-    index = ExampleIndex(weights, [dict(zip(r["terms"], r["weights"])) for r in rows], [r["id"] for r in rows],
-                         toxic[~blank], weigh[~blank])
-    votes = [(index.vote(found), i) for i, v in enumerate(index.vectors) if (found := index.nearest(v, without=i))]
+    known_vectors = [(np.array(r["terms"]), np.array(r["weights"])) for r in rows]
+    index = ExampleIndex(terms, weights, known_vectors, [r["id"] for r in rows], toxic[~blank], weigh[~blank])
+    votes = [(index.vote(found), i) for i, v in enumerate(known_vectors) if (found := index.nearest(v, without=i))]
     at = [i for _, i in votes]
     steps = rising_steps(np.array([v for v, _ in votes]), index.toxic[at], index.share[at]) if votes else ([0, 1], [0, 1])
     return ToxicityModel(index, steps, unknown)
@@ -166,10 +161,11 @@ def sketch(text: str | None) -> int:
     return min((xxhash.xxh32_intdigest(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))))
 
 
-def _term_weights(texts: DataFrame, examples: DataFrame, most: int) -> dict[bytes, tuple[int, float]]:
-    """Inverse document frequencies of the terms that tell the classes apart.
+def _term_weights(texts: DataFrame, examples: DataFrame, most: int) -> tuple[dict[bytes, int], np.ndarray]:
+    """The words of the examples, numbered, and their inverse document frequencies.
 
-    Copies count once, else the words of a text that was copied often would look telling.
+    Words that tell the classes apart weigh more. For that, copies count once, else
+    the words of a text that was copied often would look telling.
     """
     sketched = with_text_columns(examples, "text", [("sketch", T.LongType())],
                                  lambda: lambda texts: ([sketch(t) for t in texts],))
@@ -189,30 +185,34 @@ def _term_weights(texts: DataFrame, examples: DataFrame, most: int) -> dict[byte
     spread = F.abs(F.col("t") / n[1] - F.col("c") / n[0])
     common = (F.col("t") + F.col("c")) / (n[0] + n[1])
     sure = spread / F.sqrt(common * (1 - common) * (1 / n[0] + 1 / n[1]) + 1e-12)
-    kept = (single.mapInArrow(terms, "term binary, toxic int").groupBy("term")
-            .agg(in_toxic.alias("t"), in_clean.alias("c"))
-            .where((rates >= math.log(3)) & (sure >= 5)).orderBy(sure.desc(), "term").limit(most).collect())
-    wanted = {bytes(r["term"]): i for i, r in enumerate(kept)}
+    telling = (single.mapInArrow(terms, "term binary, toxic int").groupBy("term")
+               .agg(in_toxic.alias("t"), in_clean.alias("c"))
+               .where((rates >= math.log(3)) & (sure >= 5)).orderBy(sure.desc(), "term").limit(most).collect())
+    words = examples.select("id", "text", "toxic").mapInArrow(terms, "term binary, toxic int").select("term").distinct()
+    wanted = {w: i for i, w in enumerate(sorted(bytes(r["term"]) for r in words.collect()))}
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, rows = Counter(), 0
+        wanted, seen, rows = shared.value, Counter(), 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(wanted.keys() & set(words_of(text)))
+                seen.update(filter(wanted.__contains__, set(words_of(text))))
             rows += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array([-1, *(wanted[w] for w in seen)], pa.int32()),
                                           pa.array([rows, *seen.values()], pa.int64())], ["term", "docs"])
 
     counts = {r["term"]: r["docs"] for r in texts.select("text").mapInArrow(frequencies, "term int, docs long")
               .groupBy("term").agg(F.sum("docs").alias("docs")).collect()}
-    return {w: (i, 1 + math.log((1 + counts[-1]) / (1 + counts.get(i, 0)))) for w, i in wanted.items()}
+    weights = 1 + np.log((1 + counts[-1]) / (1 + np.array([counts.get(i, 0) for i in range(len(wanted))])))
+    weights[[wanted[bytes(r["term"])] for r in telling]] *= EMPHASIS
+    return wanted, weights
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_name: str = "score",
                   evidence_name: str = "evidence") -> DataFrame:
     """``docs`` with a toxicity score from 0 to 1 and the nearest examples behind it.
 
-    Null and empty texts, and texts without a known term, get the share of toxic
+    Null and empty texts, and texts without a word of any example, get the share of toxic
     documents among such examples and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
