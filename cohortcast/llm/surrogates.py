@@ -12,6 +12,8 @@ against every real entity, and drawn again until no two people share one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,14 +113,15 @@ def _checked(digits: Column) -> Column:
     return F.concat(F.expr("substr(drawn, 1, length(drawn) - 1)"), ((10 - total % 10) % 10).cast("string"))
 
 
-def _person() -> Column:
-    """A name of the same gender, script and number of parts."""
+def _person(longer: int) -> Column:
+    """A name of the same gender, script and number of parts, its family names ``longer`` syllables longer than usual."""
     pick = lambda words, at: F.element_at(F.split(F.lit(words), " "), (
         F.conv(F.substring("seed", at, 6), 16, 10).cast("long") % len(words.split()) + 1).cast("int"))
     made = F.lit(None).cast("string")
     for (script, gender), names in NAMES.items():
         syllables = SYLLABLES[script]
-        family = lambda at: F.initcap(F.concat(*(pick(syllables, at + 6 * i) for i in range(4))))
+        family = lambda at: F.initcap(F.concat(*(pick(syllables, at + 6 * i) for i in range(4)),
+                                               *(pick(syllables, 55 + 6 * (at // 31) + 12 * i) for i in range(longer))))
         count = F.size(F.split("identity", "[ -]"))
         name = F.when(count == 1, family(7)).when(count == 2, F.concat_ws(" ", pick(names, 1), family(7))) \
             .otherwise(F.concat_ws(" ", pick(names, 1), family(7), family(31)))
@@ -131,34 +134,41 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(kind, gender, identity, surrogate) with distinct surrogates that are no real entity.
 
     Draws everything once, then only those again that met another surrogate or a
-    real entity, until none does.
+    real entity, until none does. Names grow with every draw, so there are always
+    enough. Other surrogates keep their format; where draw after draw finds no free
+    value, the format has too few, and the entities left share some. Their number is logged.
     """
     real = stored(entities.select("kind", "gender", "identity").distinct(), "entities")
-    settled, todo, attempt = None, real, 0
+    settled, todo, attempt, left, idle = None, real, 0, real.count(), 0
     while True:
+        longer = min(attempt, 20)
         seeded = todo.withColumn("seed", F.concat(*(F.sha2(F.concat_ws(
-            "|", F.lit(key), F.lit(attempt), F.lit(part), "kind", "gender", "identity"), 256) for part in range(2))))
+            "|", F.lit(key), F.lit(attempt), F.lit(part), "kind", "gender", "identity"), 256) for part in range(2 + longer // 4))))
         drawn = seeded.withColumn("drawn", F.array_join(F.expr(_drawn(key)), ""))
-        made = drawn.select("kind", "gender", "identity", F.when(F.col("kind") == "person", _person())
+        made = drawn.select("kind", "gender", "identity", F.when(F.col("kind") == "person", _person(longer))
                             .when(F.col("kind") == "card", _checked(F.col("drawn")))
                             .otherwise(F.col("drawn")).alias("surrogate"))
-        taken = real.select("kind", F.col("identity").alias("low"))
+        taken = real.select("kind", F.lower("identity").alias("low"))
         if settled is not None:
             taken = taken.unionByName(settled.select("kind", F.lower("surrogate").alias("low")))
         made = made.withColumn("low", F.lower("surrogate"))
         first = made.groupBy("kind", "low").agg(F.min(F.struct("gender", "identity")).alias("first"))
         free = made.join(first, ["kind", "low"]).where("struct(gender, identity) = first") \
             .join(taken.distinct(), ["kind", "low"], "left_anti").select("kind", "gender", "identity", "surrogate")
-        # After many draws the few identities too short for enough surrogates (one or two digits) keep what they got.
-        free = stored(free if attempt < MOST_DRAWS else made.drop("low"), "surrogates")
+        if idle == IDLE_DRAWS:
+            logging.getLogger(__name__).warning("%d entities share surrogates: their formats have too few values", left)
+            free = made.drop("low")
+        free = stored(free, "surrogates")
         settled = free if settled is None else settled.unionByName(free)
-        todo = todo.join(free, ["kind", "gender", "identity"], "left_anti")
+        todo = stored(todo.join(free, ["kind", "gender", "identity"], "left_anti"), "entities-left")
+        before, left = left, todo.count()
+        idle = idle + 1 if left == before else 0
         attempt += 1
-        if todo.isEmpty():
+        if not left:
             return settled
 
 
-MOST_DRAWS = 8
+IDLE_DRAWS = 8
 
 
 def _rendered() -> Column:
