@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.llm import bpe, decontaminate, language, licenses, neighbours, repeats, simhash, surrogates, toxicity
+from cohortcast.llm import (bpe, codes, decontaminate, language, licenses, neighbours, repeats, resample, simhash, surrogates,
+                            toxicity, urls)
+from cohortcast.llm.columns import stored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +96,28 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, with ranks for the quarter that a weighted draw takes."""
+    return resample.importance_ranks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with its error and that of all embeddings with its label."""
+    coded, books = codes.compress_vectors(table(spark, data_dir, "embeddings"), keep=("label",))
+    coded = stored(coded, "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(decontaminate.small(totals), F.equal_null("label", "of")) \
+        .select("vec_id", "code", "error", "label_error", F.lit(codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+# Which top-level domains and language sections to read, from the general to the particular.
+URL_RULES = (urls.Rule(urls.ALLOW, "com"), urls.Rule(urls.BLOCK, "example.com", "/en/"),
+             urls.Rule(urls.ALLOW, "www.example.com", "/en/"), urls.Rule(urls.BLOCK, "net", "/es/"),
+             urls.Rule(urls.BLOCK, "net", "/fr/"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's address judged by the rules and, where none fits, by the classifier."""
+    return urls.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
