@@ -34,7 +34,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A blank before visible text always starts a word, so a text can be cut there.
 CUT = re.compile(r" (?!\s|$)")
 NEVER = 1 << 60
-MOST_KEPT = 500_000
+MOST_KEPT = 100_000  # words and prefixes remembered, about 40 MB
 SHORT = 64
 
 

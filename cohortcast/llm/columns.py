@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -36,24 +37,25 @@ def with_text_columns(df: DataFrame, text_col: str, fields: Sequence[tuple[str,
     """``df`` with columns computed from its text, batch by batch, rows kept in place.
 
     ``make`` runs once per task and returns a function from a list of texts to
-    one list of values per field. Every row and column of ``df`` passes through
-    untouched, so null or repeated keys need no join to find their way back.
+    one list of values per field. Only the text goes through Python, so null or
+    repeated keys need no join to find their way back. A column of ``df`` with the
+    name of a computed one is replaced.
     """
-    schema = T.StructType([*df.schema.fields, *(T.StructField(n, t) for n, t in fields)])
     types = [to_arrow_type(t) for _, t in fields]
-    names = [*df.columns, *(n for n, _ in fields)]
-    at = df.columns.index(text_col)
+    names = [n for n, _ in fields]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = make()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                made = compute(part.column(at).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *(pa.array(v, t) for v, t in zip(made, types, strict=True))], names=names)
-
-    return df.mapInArrow(run, schema)
+        for texts in batches:
+            for start in range(0, len(texts), 512):
+                made = compute(texts.slice(start, 512).to_pylist())
+                yield pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(made, types, strict=True)], names)
+
+    # Not deterministic to the optimizer, so that no filter on the result is computed a second time.
+    computed = F.arrow_udf(run, T.StructType([T.StructField(n, t) for n, t in fields])).asNondeterministic()
+    held = fresh_name(df, "computed")
+    kept = [c for c in df.columns if c.lower() not in {n.lower() for n in names}]
+    return df.withColumn(held, computed(text_col)).select(*kept, *(F.col(held)[n].alias(n) for n in names))
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

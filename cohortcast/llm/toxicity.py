@@ -4,7 +4,8 @@ Documents are vectors of TF-IDF weights over every word of the examples; words
 that tell toxic examples from clean ones weigh more. A score is the
 distance-weighted vote of the nearest examples by exact cosine, calibrated on the
 examples themselves (each one scored without its own vote). The examples sit in
-an inverted index, so a document is compared only where it shares words.
+a block-max inverted index, so a document is compared only with examples that share
+words with it and may still be among the nearest.
 """
 
 from __future__ import annotations
@@ -32,9 +33,23 @@ SHOWN = 5
 EMPHASIS = 3.0  # of telling words; without it, what a text is about outweighs its tone
 
 
+BLOCK = 128  # examples that share one upper bound for each term
+LONG = 16  # terms in more than one of so many examples have their weights in a table instead of a list
+
+
+def joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ranges one after another, and the size of each range."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled vectors in an inverted index: the postings of term t start at ``starts[t]``."""
+    """Labelled vectors in an inverted index with the greatest weight of each term in each block of examples.
+
+    Those weights bound the cosines of a whole block. The block of highest bound is
+    compared exactly, then only those whose bound reaches the nearest found there.
+    """
 
     terms: dict[bytes, int]
     weights: np.ndarray  # of each term
@@ -45,10 +60,25 @@ class ExampleIndex:
 
     def __post_init__(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         terms = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in vectors)])
-        order = np.argsort(terms, kind="stable")
-        self.starts = np.searchsorted(terms[order], np.arange(len(self.terms) + 1))
-        self.rows = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])[order]
-        self.values = np.concatenate([np.zeros(0), *(w for _, w in vectors)])[order]
+        values = np.concatenate([np.zeros(0), *(w for _, w in vectors)])
+        rows = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        self.blocks = -(-len(vectors) // BLOCK)
+        long = np.flatnonzero(np.bincount(terms, minlength=len(self.terms)) * LONG > len(vectors))
+        self.slots = np.full(len(self.terms), -1)  # of the terms in the table
+        self.slots[long] = np.arange(len(long))
+        table, slot = np.zeros((len(long), self.blocks * BLOCK)), self.slots[terms]
+        table[slot[slot >= 0], rows[slot >= 0]] = values[slot >= 0]
+        self.table = table.reshape(len(long), self.blocks, BLOCK)
+        self.table_most = self.table.max(2)
+
+        listed = np.flatnonzero(slot < 0)
+        listed = listed[np.argsort(terms[listed], kind="stable")]
+        terms, self.rows, self.values = terms[listed], rows[listed], values[listed]
+        block = self.rows // BLOCK
+        first = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+        self.most = np.maximum.reduceat(self.values, first) if len(first) else np.zeros(0)
+        self.block, self.pieces = block[first], np.append(first, len(terms))  # pieces[i]: where the postings of a block start
+        self.starts = np.searchsorted(terms[first], np.arange(len(self.terms) + 1))
 
     def vector(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and unit-length TF-IDF weights of the words the index knows."""
@@ -62,19 +92,28 @@ class ExampleIndex:
     def nearest(self, vector: tuple[np.ndarray, np.ndarray], without: int = -1) -> list[tuple[float, int]]:
         """(cosine, example row) of the nearest examples, nearest first, ties to the smaller row."""
         terms, weights = vector
-        starts = self.starts[terms]
-        sizes = self.starts[terms + 1] - starts
-        ends = np.cumsum(sizes)
-        if not len(ends) or not ends[-1]:
+        if not len(terms) or not self.blocks:
             return []
-        at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])
-        scores = np.bincount(self.rows[at], np.repeat(weights, sizes) * self.values[at], len(self.ids)).round(12)
-        if without >= 0:
-            scores[without] = 0
-        floor = np.partition(scores, -NEAREST)[-NEAREST] if len(scores) > NEAREST else 0
-        rows = np.flatnonzero((scores >= floor) & (scores > 0))
-        rows = rows[np.argsort(-scores[rows], kind="stable")[:NEAREST]]
-        return list(zip(scores[rows].tolist(), rows.tolist()))
+        slots = self.slots[terms]
+        in_table, slots, listed = weights[slots >= 0], slots[slots >= 0], terms[slots < 0]
+        at, sizes = joined(self.starts[listed], self.starts[listed + 1])
+        each, block = np.repeat(weights[self.slots[terms] < 0], sizes), self.block[at]
+        bounds = np.bincount(block, each * self.most[at], self.blocks) + in_table @ self.table_most[slots]
+        scores, floor, lead = np.zeros((self.blocks, BLOCK)), 0.0, bounds.argmax()
+        for chosen in (np.arange(self.blocks) == lead, np.arange(self.blocks) != lead):
+            chosen &= bounds + 1e-9 >= floor
+            scores[chosen] = np.tensordot(in_table, self.table[slots][:, chosen], 1)
+            mine = chosen[block]
+            postings, sizes = joined(self.pieces[at[mine]], self.pieces[at[mine] + 1])
+            scores += np.bincount(self.rows[postings], np.repeat(each[mine], sizes) * self.values[postings],
+                                  scores.size).reshape(scores.shape)
+            if without >= 0:
+                scores.flat[without] = 0
+            floor = np.partition(scores.ravel(), -NEAREST)[-NEAREST]
+        cosines = scores.ravel().round(12)
+        rows = np.flatnonzero((cosines >= round(floor, 12)) & (cosines > 0))
+        rows = rows[np.argsort(-cosines[rows], kind="stable")[:NEAREST]]
+        return list(zip(cosines[rows].tolist(), rows.tolist()))
 
     def vote(self, found: list[tuple[float, int]]) -> float:
         weights = [s * self.share[row] for s, row in found]
@@ -87,13 +126,14 @@ class ToxicityModel:
     steps: tuple[list[float], list[float]]  # votes and the share of toxic rows at each
     unknown: float  # share of toxic rows among those without any word
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
+    def score(self, text: str | None) -> tuple[float, list[tuple[float, int]]]:
+        """The score of a text and the examples that it rests on."""
         found = self.index.nearest(self.index.vector(words_of(text)))
-        if not found:
-            return self.unknown, []
-        score = float(np.interp(self.index.vote(found), *self.steps))
-        return score, [{"example": self.index.ids[row], "similarity": min(1.0, s), "toxic": int(self.index.toxic[row])}
-                       for s, row in found[:SHOWN]]
+        return float(np.interp(self.index.vote(found), *self.steps)) if found else self.unknown, found
+
+    def evidence(self, found: list[tuple[float, int]]) -> list[dict]:
+        return [{"example": self.index.ids[row], "similarity": min(1.0, s), "toxic": int(self.index.toxic[row])}
+                for s, row in found[:SHOWN]]
 
 
 def rising_steps(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[list[float], list[float]]:
@@ -108,13 +148,12 @@ def rising_steps(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", per_class: int = 2000, most_terms: int = 1000) -> ToxicityModel:
+                 label_col: str = "toxic", per_class: int = 2000) -> ToxicityModel:
     """Learn from labelled documents.
 
     The examples are at most ``per_class`` labelled documents of each class,
-    chosen by a hash of their id; the terms are all their words. At most
-    ``most_terms`` words that are at least three times as common in one class
-    weigh more. Document frequencies are counted over all of ``docs``. Labels
+    chosen by a hash of their id; the terms are all their words. Words that are at
+    least three times as common in one class weigh more. Document frequencies are counted over all of ``docs``. Labels
     other than 0 and 1 are left out.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")) \
@@ -126,7 +165,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = stored(texts.join(F.broadcast(chosen), "id"), "examples")  # two bounded samples
     n = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    terms, weights = _term_weights(texts, examples, most_terms) if n.get(0) and n.get(1) else ({}, np.zeros(0))
+    terms, weights = _term_weights(texts, examples) if n.get(0) and n.get(1) else ({}, np.zeros(0))
 
     index = ExampleIndex(terms, weights, [], [], np.zeros(0), np.zeros(0))
     shared = examples.sparkSession.sparkContext.broadcast(index)
@@ -140,7 +179,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                                              ["id", "toxic", "terms", "weights"])
 
     rows = examples.mapInArrow(vectors, "id string, toxic int, terms array<long>, weights array<double>").collect()
-    rows.sort(key=lambda r: (r["id"], r["toxic"]))
+    heaviest = lambda r: r["terms"][int(np.argmax(r["weights"]))] if r["terms"] else -1
+    rows.sort(key=lambda r: (r["toxic"], heaviest(r), r["id"]))  # blocks of like examples have tight bounds
     share = {k: sizes[k] / n[k] for k in n}
     weigh = np.array([share[r["toxic"]] for r in rows])
     toxic = np.array([r["toxic"] for r in rows])
@@ -161,7 +201,7 @@ def sketch(text: str | None) -> int:
     return min((xxhash.xxh32_intdigest(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))))
 
 
-def _term_weights(texts: DataFrame, examples: DataFrame, most: int) -> tuple[dict[bytes, int], np.ndarray]:
+def _term_weights(texts: DataFrame, examples: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
     """The words of the examples, numbered, and their inverse document frequencies.
 
     Words that tell the classes apart weigh more. For that, copies count once, else
@@ -187,7 +227,7 @@ def _term_weights(texts: DataFrame, examples: DataFrame, most: int) -> tuple[dic
     sure = spread / F.sqrt(common * (1 - common) * (1 / n[0] + 1 / n[1]) + 1e-12)
     telling = (single.mapInArrow(terms, "term binary, toxic int").groupBy("term")
                .agg(in_toxic.alias("t"), in_clean.alias("c"))
-               .where((rates >= math.log(3)) & (sure >= 5)).orderBy(sure.desc(), "term").limit(most).collect())
+               .where((rates >= math.log(3)) & (sure >= 5)).collect())
     words = examples.select("id", "text", "toxic").mapInArrow(terms, "term binary, toxic int").select("term").distinct()
     wanted = {w: i for i, w in enumerate(sorted(bytes(r["term"]) for r in words.collect()))}
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
@@ -209,18 +249,24 @@ def _term_weights(texts: DataFrame, examples: DataFrame, most: int) -> tuple[dic
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_name: str = "score",
-                  evidence_name: str = "evidence") -> DataFrame:
-    """``docs`` with a toxicity score from 0 to 1 and the nearest examples behind it.
+                  evidence_name: str | None = "evidence") -> DataFrame:
+    """``docs`` with a toxicity score from 0 to 1 and the nearest examples behind it (unless ``evidence_name`` is None).
 
     Null and empty texts, and texts without a word of any example, get the share of toxic
-    documents among such examples and no evidence.
+    documents among such examples and no evidence. Columns of ``docs`` with these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(docs, text_col, [(score_name, T.DoubleType()), (evidence_name, EVIDENCE)],
-                             lambda: lambda texts: list(zip(*map(shared.value.score, texts))) or ([], []))
+
+    def judge(texts: list[str | None]) -> list[list]:
+        scored = [shared.value.score(t) for t in texts]
+        scores = [score for score, _ in scored]
+        return [scores, [shared.value.evidence(found) for _, found in scored]] if evidence_name else [scores]
+
+    fields = [(score_name, T.DoubleType()), (evidence_name, EVIDENCE)]
+    return with_text_columns(docs, text_col, fields if evidence_name else fields[:1], lambda: judge)
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", limit: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose toxicity score is below ``limit``."""
-    score, evidence = fresh_name(docs, "toxicity"), fresh_name(docs, "toxicity_evidence")
-    return with_toxicity(docs, model, text_col, score, evidence).where(F.col(score) < limit).drop(score, evidence)
+    """The rows of ``docs`` whose toxicity score is below ``limit``; null and empty texts are scored like any other."""
+    score = fresh_name(docs, "toxicity")
+    return with_toxicity(docs, model, text_col, score, None).where(F.col(score) < limit).drop(score)
