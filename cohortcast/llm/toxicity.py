@@ -35,6 +35,7 @@ EMPHASIS = 3.0  # of telling words; without it, what a text is about outweighs i
 
 BLOCK = 128  # examples that share one upper bound for each term
 LONG = 16  # terms in more than one of so many examples have their weights in a table instead of a list
+TOGETHER = 128  # texts whose terms in the table are compared at once
 
 
 def joined(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +69,7 @@ class ExampleIndex:
         self.slots[long] = np.arange(len(long))
         table, slot = np.zeros((len(long), self.blocks * BLOCK)), self.slots[terms]
         table[slot[slot >= 0], rows[slot >= 0]] = values[slot >= 0]
-        self.table = table.reshape(len(long), self.blocks, BLOCK)
-        self.table_most = self.table.max(2)
+        self.table = table
 
         listed = np.flatnonzero(slot < 0)
         listed = listed[np.argsort(terms[listed], kind="stable")]
@@ -89,31 +89,42 @@ class ExampleIndex:
         raw = (1 + np.log(np.diff(first, append=len(found)))) * self.weights[terms]
         return terms, raw / math.sqrt(raw @ raw) if len(raw) else raw
 
-    def nearest(self, vector: tuple[np.ndarray, np.ndarray], without: int = -1) -> list[tuple[float, int]]:
-        """(cosine, example row) of the nearest examples, nearest first, ties to the smaller row."""
+    def begun(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the terms in the table add to the cosine of each vector with each example."""
+        queries = np.zeros((len(vectors), len(self.table)))
+        for query, (terms, weights) in zip(queries, vectors):
+            slots = self.slots[terms]
+            query[slots[slots >= 0]] = weights[slots >= 0]
+        return queries @ self.table
+
+    def nearest(self, vector: tuple[np.ndarray, np.ndarray], begun: np.ndarray, without: int = -1) -> list[tuple[float, int]]:
+        """(cosine, example row) of the nearest examples, nearest first, ties to the smaller row.
+
+        ``begun`` is the vector's row of the method of that name.
+        """
         terms, weights = vector
         if not len(terms) or not self.blocks:
             return []
-        slots = self.slots[terms]
-        in_table, slots, listed = weights[slots >= 0], slots[slots >= 0], terms[slots < 0]
-        at, sizes = joined(self.starts[listed], self.starts[listed + 1])
-        each, block = np.repeat(weights[self.slots[terms] < 0], sizes), self.block[at]
-        bounds = np.bincount(block, each * self.most[at], self.blocks) + in_table @ self.table_most[slots]
-        scores, floor, lead = np.zeros((self.blocks, BLOCK)), 0.0, bounds.argmax()
+        listed = self.slots[terms] < 0
+        at, sizes = joined(self.starts[terms[listed]], self.starts[terms[listed] + 1])
+        each, block = np.repeat(weights[listed], sizes), self.block[at]
+        begun = begun.reshape(self.blocks, BLOCK)
+        bounds = np.bincount(block, each * self.most[at], self.blocks) + begun.max(1)
+        scores, floor, lead = np.zeros(begun.shape), 0.0, bounds.argmax()
         for chosen in (np.arange(self.blocks) == lead, np.arange(self.blocks) != lead):
             chosen &= bounds + 1e-9 >= floor
-            scores[chosen] = np.tensordot(in_table, self.table[slots][:, chosen], 1)
-            mine = chosen[block]
-            postings, sizes = joined(self.pieces[at[mine]], self.pieces[at[mine] + 1])
-            scores += np.bincount(self.rows[postings], np.repeat(each[mine], sizes) * self.values[postings],
+            mine = at[chosen[block]]
+            postings, sizes = joined(self.pieces[mine], self.pieces[mine + 1])
+            scores += np.bincount(self.rows[postings], np.repeat(each[chosen[block]], sizes) * self.values[postings],
                                   scores.size).reshape(scores.shape)
+            scores[chosen] += begun[chosen]
             if without >= 0:
                 scores.flat[without] = 0
             floor = np.partition(scores.ravel(), -NEAREST)[-NEAREST]
-        cosines = scores.ravel().round(12)
-        rows = np.flatnonzero((cosines >= round(floor, 12)) & (cosines > 0))
-        rows = rows[np.argsort(-cosines[rows], kind="stable")[:NEAREST]]
-        return list(zip(cosines[rows].tolist(), rows.tolist()))
+        rows = np.flatnonzero(scores.ravel() >= max(floor - 1e-9, 1e-12))
+        cosines = scores.flat[rows].round(12)
+        first = np.argsort(-cosines, kind="stable")[:NEAREST]
+        return list(zip(cosines[first].tolist(), rows[first].tolist()))
 
     def vote(self, found: list[tuple[float, int]]) -> float:
         weights = [s * self.share[row] for s, row in found]
@@ -126,10 +137,13 @@ class ToxicityModel:
     steps: tuple[list[float], list[float]]  # votes and the share of toxic rows at each
     unknown: float  # share of toxic rows among those without any word
 
-    def score(self, text: str | None) -> tuple[float, list[tuple[float, int]]]:
-        """The score of a text and the examples that it rests on."""
-        found = self.index.nearest(self.index.vector(words_of(text)))
-        return float(np.interp(self.index.vote(found), *self.steps)) if found else self.unknown, found
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[tuple[float, int]]]]:
+        """The score of each text and the examples that it rests on."""
+        for start in range(0, len(texts), TOGETHER):
+            vectors = [self.index.vector(words_of(t)) for t in texts[start:start + TOGETHER]]
+            for vector, begun in zip(vectors, self.index.begun(vectors)):
+                found = self.index.nearest(vector, begun)
+                yield float(np.interp(self.index.vote(found), *self.steps)) if found else self.unknown, found
 
     def evidence(self, found: list[tuple[float, int]]) -> list[dict]:
         return [{"example": self.index.ids[row], "similarity": min(1.0, s), "toxic": int(self.index.toxic[row])}
@@ -174,22 +188,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         for batch in batches:
             made = [shared.value.vector(words_of(t)) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.string()), batch.column(2),
-                                              pa.array([t for t, _ in made], pa.list_(pa.int64())),
-                                              pa.array([w for _, w in made], pa.list_(pa.float64()))],
+                                              pa.array([t.tobytes() for t, _ in made], pa.binary()),
+                                              pa.array([w.tobytes() for _, w in made], pa.binary())],
                                              ["id", "toxic", "terms", "weights"])
 
-    rows = examples.mapInArrow(vectors, "id string, toxic int, terms array<long>, weights array<double>").collect()
-    heaviest = lambda r: r["terms"][int(np.argmax(r["weights"]))] if r["terms"] else -1
-    rows.sort(key=lambda r: (r["toxic"], heaviest(r), r["id"]))  # blocks of like examples have tight bounds
+    rows = examples.mapInArrow(vectors, "id string, toxic int, terms binary, weights binary").collect()
+    rows = [(r["toxic"], r["id"], np.frombuffer(r["terms"], np.int64), np.frombuffer(r["weights"])) for r in rows]
+    heaviest = lambda r: r[2][r[3].argmax()] if len(r[2]) else -1
+    rows.sort(key=lambda r: (r[0], heaviest(r), r[1]))  # blocks of like examples have tight bounds
     share = {k: sizes[k] / n[k] for k in n}
-    weigh = np.array([share[r["toxic"]] for r in rows])
-    toxic = np.array([r["toxic"] for r in rows])
-    blank = np.array([not r["terms"] for r in rows], bool)
+    weigh = np.array([share[r[0]] for r in rows])
+    toxic = np.array([r[0] for r in rows])
+    blank = np.array([not len(r[2]) for r in rows], bool)
     unknown = float((weigh * toxic)[blank].sum() / weigh[blank].sum()) if blank.any() else 0.0
-    rows = [r for r in rows if r["terms"]]
-    known_vectors = [(np.array(r["terms"]), np.array(r["weights"])) for r in rows]
-    index = ExampleIndex(terms, weights, known_vectors, [r["id"] for r in rows], toxic[~blank], weigh[~blank])
-    votes = [(index.vote(found), i) for i, v in enumerate(known_vectors) if (found := index.nearest(v, without=i))]
+    vectors_known = [r[2:] for r in rows if len(r[2])]
+    index = ExampleIndex(terms, weights, vectors_known, [r[1] for r in rows if len(r[2])], toxic[~blank], weigh[~blank])
+    votes = []
+    for start in range(0, len(vectors_known), TOGETHER):
+        some = vectors_known[start:start + TOGETHER]
+        for i, (vector, begun) in enumerate(zip(some, index.begun(some)), start):
+            if found := index.nearest(vector, begun, without=i):
+                votes.append((index.vote(found), i))
     at = [i for _, i in votes]
     steps = rising_steps(np.array([v for v, _ in votes]), index.toxic[at], index.share[at]) if votes else ([0, 1], [0, 1])
     return ToxicityModel(index, steps, unknown)
@@ -229,7 +248,7 @@ def _term_weights(texts: DataFrame, examples: DataFrame) -> tuple[dict[bytes, in
                .agg(in_toxic.alias("t"), in_clean.alias("c"))
                .where((rates >= math.log(3)) & (sure >= 5)).collect())
     words = examples.select("id", "text", "toxic").mapInArrow(terms, "term binary, toxic int").select("term").distinct()
-    wanted = {w: i for i, w in enumerate(sorted(bytes(r["term"]) for r in words.collect()))}
+    wanted = {w: i for i, w in enumerate(sorted(words.toArrow().column(0).to_pylist()))}
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,9 +260,10 @@ def _term_weights(texts: DataFrame, examples: DataFrame) -> tuple[dict[bytes, in
         yield pa.RecordBatch.from_arrays([pa.array([-1, *(wanted[w] for w in seen)], pa.int32()),
                                           pa.array([rows, *seen.values()], pa.int64())], ["term", "docs"])
 
-    counts = {r["term"]: r["docs"] for r in texts.select("text").mapInArrow(frequencies, "term int, docs long")
-              .groupBy("term").agg(F.sum("docs").alias("docs")).collect()}
-    weights = 1 + np.log((1 + counts[-1]) / (1 + np.array([counts.get(i, 0) for i in range(len(wanted))])))
+    found = texts.select("text").mapInArrow(frequencies, "term int, docs long").groupBy("term").agg(F.sum("docs")).toArrow()
+    counts = np.zeros(len(wanted) + 1)  # the last one, also known as -1, holds the number of texts
+    counts[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    weights = 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
     weights[[wanted[bytes(r["term"])] for r in telling]] *= EMPHASIS
     return wanted, weights
 
@@ -258,7 +278,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: list[str | None]) -> list[list]:
-        scored = [shared.value.score(t) for t in texts]
+        scored = list(shared.value.score(texts))
         scores = [score for score, _ in scored]
         return [scores, [shared.value.evidence(found) for _, found in scored]] if evidence_name else [scores]
 
