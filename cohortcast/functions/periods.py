@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -97,12 +97,6 @@ def list_name(region: str, channel: str, as_of: date) -> str:
     return f"{region}_{channel}_Send_{as_of.month:02d}_{as_of.year}"
 
 
-def list_name_col(region: Column, channel: Column, campaign_month: Column) -> Column:
-    """``list_name`` as a Column, for many months at once."""
-    return F.format_string("%s_%s_Send_%02d_%d", region, channel,
-                           F.month(campaign_month), F.year(campaign_month))
-
-
 def ts_lit(value: datetime) -> Column:
     """A wall-clock timestamp literal (no time zone)."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
@@ -112,9 +106,8 @@ def date_lit(value: date) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
-def next_day_start(d: date) -> datetime:
-    n = d + timedelta(days=1)
-    return datetime(n.year, n.month, n.day)
+def day_start(d: date) -> datetime:
+    return datetime(d.year, d.month, d.day)
 
 
 class RunSet:

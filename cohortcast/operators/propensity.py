@@ -45,11 +45,6 @@ def member_documents(mailbox: DataFrame, settings: CampaignSettings) -> DataFram
     return docs.where(F.col("member_id").isNotNull() & F.col("is_read").isin(0, 1))
 
 
-def inbox_documents(mailbox: DataFrame, settings: CampaignSettings) -> DataFrame:
-    """The labelled documents: output document_id, member_id, received_ts, is_read."""
-    return member_documents(mailbox, settings).where(F.col("labelled")).drop("labelled")
-
-
 def read_propensity(docs: DataFrame, members: DataFrame, train_before: datetime,
                     other_weight: float = 0.5, prior_weight: float = 2.0, band_weight: float = 20.0) -> DataFrame:
     """Score every member of ``members`` (member_id, birth_ymd) from documents received before ``train_before``.

@@ -1,10 +1,7 @@
-"""Many campaign months in one job: backfill, monthly history, repeat recipients.
+"""Many campaign months in one job: backfill, monthly history, late changes, gaps and repeats.
 
-All months are planned together: member rows fan out over the run months in
-which they are in force, the mailbox is scanned once (latest read per member,
-unread reminders tagged with their month), and every stage carries
-``campaign_month``. One job therefore costs about one scan of each table, not
-one per month.
+All months are planned together on a ``Timeline``, which holds one row per member
+with a bit per month. One job therefore costs one scan of each table, not one per month.
 """
 
 from __future__ import annotations
@@ -16,9 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.config import CHANNELS, PAPER, REGIONS, RunSpec
-from cohortcast.functions.periods import RunSet, date_lit, list_name, monthly_run_dates
-from cohortcast.operators.campaign import CampaignRun
+from cohortcast.config import CHANNELS, REGIONS, CampaignSettings, RunSpec
+from cohortcast.functions.periods import RunSet, list_name, monthly_run_dates
+from cohortcast.operators.timeline import Timeline
 from cohortcast.plans.campaign_jobs import CAMPAIGN, run_root
 from cohortcast.sinks.lists import (LIST_SCHEMA, list_written, mark_month, materialize, month_marked, parse_list_names,
                                     write_send_lists)
@@ -35,10 +32,12 @@ def span_run_dates(first: date = SPAN_FIRST, last: date = SPAN_LAST) -> list[dat
     return monthly_run_dates(first, last, day=first.day)
 
 
-def backfill_run(spark: SparkSession, data_dir: str, run_dates: list[date], unread_scope: str = "all") -> CampaignRun:
+def backfill_run(spark: SparkSession, data_dir: str, run_dates: list[date] | None = None, unread_scope: str = "all",
+                 settings: CampaignSettings = CAMPAIGN) -> Timeline:
+    """The stages of all run dates (default: every month of the data span) over the tables in ``data_dir``."""
     tables = CampaignTables.load(spark, data_dir)
-    return CampaignRun(tables, RunSet(run_dates, CAMPAIGN.lookback_months),
-                       RunSpec(settings=CAMPAIGN, unread_scope=unread_scope))
+    return Timeline(tables, RunSet(run_dates or span_run_dates(), settings.lookback_months),
+                    RunSpec(settings=settings, unread_scope=unread_scope))
 
 
 def _names(month: date) -> list[str]:
@@ -83,13 +82,30 @@ def campaign_backfill_lists(spark: SparkSession, data_dir: str, output_root: str
 
 def monthly_campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counts of every monthly run of the data span, per campaign month and region."""
-    run = backfill_run(spark, data_dir, span_run_dates())
-    return run.validation_summary()
+    return backfill_run(spark, data_dir).validation_summary()
 
 
 def backfill_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and ids after each stage of every monthly run of the data span: shows in which month members were lost."""
-    return backfill_run(spark, data_dir, span_run_dates()).stage_counts()
+    return backfill_run(spark, data_dir).stage_counts()
+
+
+def backfill_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries that the backfilled lists add or drop against the lists as the data stood on each run day.
+
+    What differs are mailbox documents loaded and opt-outs given on or after the run day.
+    Output: campaign_month, region, channel, member_id, change ('added' or 'removed').
+    """
+    return backfill_run(spark, data_dir).list_changes()
+
+
+def yearly_reminder_gaps(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
+    """Targeted members who get no reminder in a whole year of monthly runs: member_id, reason.
+
+    ``reason`` is the furthest point that the member reached in any run: not_eligible, not_in_base (opted out
+    or living elsewhere), no_birth_month, or missed_month (never in the base when their birth month was due).
+    """
+    return backfill_run(spark, data_dir, span_run_dates(date(year, 1, 15), date(year, 12, 15))).reminder_gaps()
 
 
 def repeat_paper_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +113,4 @@ def repeat_paper_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Output: campaign_month, region, paper, repeats (months after the first of the span).
     """
-    run = backfill_run(spark, data_dir, span_run_dates())
-    paper = run.send_lists().where(F.col("channel") == PAPER).select("campaign_month", "region", "member_id")
-    previous = paper.select(F.add_months("campaign_month", 1).alias("campaign_month"), "region", "member_id",
-                            F.lit(1).alias("before"))
-    flagged = paper.join(previous, ["campaign_month", "region", "member_id"], "left")
-    counts = (flagged.groupBy("campaign_month", "region")
-              .agg(F.count(F.lit(1)).alias("paper"), F.count("before").alias("repeats")))
-    months = run.runs.campaign_months
-    grid = run.run_grid().where(F.col("campaign_month") > date_lit(min(months)))
-    out = grid.join(counts, ["campaign_month", "region"], "left")
-    return out.select("campaign_month", "region",
-                      F.coalesce("paper", F.lit(0)).cast("bigint").alias("paper"),
-                      F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"))
+    return backfill_run(spark, data_dir).repeated_paper()

@@ -44,6 +44,3 @@ TABLES: dict[str, T.StructType] = {
     "population_cells": POPULATION_CELLS,
     "region_provinces": REGION_PROVINCES,
 }
-
-# Send-list rows, as every list-producing step returns them.
-SEND_LIST = _schema(("region", S), ("channel", S), ("member_id", S))

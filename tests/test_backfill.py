@@ -5,7 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import functions as F
+
+from cohortcast.config import RunSpec
+from cohortcast.functions.periods import RunSet
+from cohortcast.operators.campaign import CampaignRun
 from cohortcast.plans import backfill_jobs, campaign_jobs, insight_jobs
+from cohortcast.sources.tables import CampaignTables
 
 from conftest import data_dir
 
@@ -51,6 +57,41 @@ def test_stage_counts_of_several_months_equal_single_runs(spark):
         assert {(date(as_of.year, as_of.month, 1), *r) for r in single} <= counts
 
 
+def single_runs(spark, folder, known_only=False):
+    """(campaign month, run) of each month by itself, optionally from the rows that were there on the run day."""
+    for as_of in MONTHS:
+        tables = CampaignTables.load(spark, folder)
+        if known_only:
+            tables = replace(tables, mailbox=tables.mailbox.where(F.col("loaded_ts") < F.lit(as_of)),
+                             signals=tables.signals.where(F.col("created_ts") < F.lit(as_of)))
+        yield date(as_of.year, as_of.month, 1), CampaignRun(tables, RunSet(as_of), RunSpec(campaign_jobs.CAMPAIGN))
+
+
+def test_list_changes_equal_runs_on_earlier_data(spark):
+    folder = data_dir("sf0.001")
+    new, old = ({tuple(r) for _, run in single_runs(spark, folder, known) for r in run.send_lists().collect()}
+                for known in (False, True))
+    expected = {(*r, "added") for r in new - old} | {(*r, "removed") for r in old - new}
+    rows = [tuple(r) for r in backfill_jobs.backfill_run(spark, folder, MONTHS).list_changes().collect()]
+    assert set(rows) == expected and len(rows) == len(expected)
+    assert {r[-1] for r in rows} == {"added", "removed"}
+
+
+def test_reminder_gaps_name_the_furthest_point(spark):
+    folder = data_dir("odd")
+    listed, reached = set(), {}
+    for _, run in single_runs(spark, folder):
+        listed |= {r.member_id for r in run.send_lists().collect()}
+        for rule in run.spec.regions:
+            for point, rows in enumerate((run.population(rule), run.matched(rule), run.base(rule),
+                                          run.base(rule).where("birth_month between 1 and 12"))):
+                for r in rows.collect():
+                    reached[r.member_id] = max(point, reached.get(r.member_id, 0))
+    names = ("not_eligible", "not_in_base", "no_birth_month", "missed_month")
+    expected = sorted((m, names[p]) for m, p in reached.items() if m not in listed)
+    assert sorted(map(tuple, backfill_jobs.backfill_run(spark, folder, MONTHS).reminder_gaps().collect())) == expected
+
+
 def test_lookback_scenarios_equal_runs_with_that_setting(spark):
     folder = data_dir("sf0.01")
     got = {(r.lookback_months, r.region): tuple(r)[2:] for r in insight_jobs.lookback_scenarios(spark, folder).collect()}
