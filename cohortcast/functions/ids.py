@@ -87,10 +87,10 @@ def canonical_id(c: Column | str) -> Column:
 
 
 def number_cell_id(c: Column | str) -> Column:
-    """Id of a numeric workbook cell: truncated toward zero; NaN, infinity or overflow -> NULL."""
+    """Id of a numeric workbook cell: truncated toward zero, up to 38 digits; NaN, infinity and longer numbers -> NULL."""
     v = _col(c).cast("double")
-    ok = ~F.isnan(v) & (F.abs(v) < F.lit(9.3e18))
-    return F.when(ok, v.try_cast("bigint").cast("string"))
+    whole = F.when(F.abs(v) < F.lit(9.2e18), v.try_cast("bigint").cast("string")).otherwise(v.try_cast("decimal(38,0)").cast("string"))
+    return F.when(~F.isnan(v), whole)
 
 
 def birth_month(c: Column | str) -> Column:

@@ -8,7 +8,8 @@ is a no-op, so column pruning and filter push-down still reach the scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,25 +37,33 @@ def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-@dataclass(frozen=True)
 class CampaignTables:
-    """The campaign's inputs as lazily read DataFrames."""
+    """The campaign's inputs: members, coverage, signals, mailbox, population_cells.
 
-    members: DataFrame
-    coverage: DataFrame
-    signals: DataFrame
-    mailbox: DataFrame
-    population_cells: DataFrame
+    Each is a DataFrame, or a function that gives one and is called on first use, so
+    that a job opens only the tables it reads.
+    """
+
+    NAMES = ("members", "coverage", "signals", "mailbox", "population_cells")
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        if set(tables) != set(self.NAMES):
+            raise ValueError(f"give exactly the tables {self.NAMES}")
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise AttributeError(name)
+        if callable(found := self._tables[name]):
+            found = self._tables[name] = found()
+        return found
+
+    def replacing(self, **tables: DataFrame) -> "CampaignTables":
+        return CampaignTables(**(self._tables | tables))
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "CampaignTables":
-        return cls(
-            members=read_table(spark, root, "members"),
-            coverage=read_table(spark, root, "coverage"),
-            signals=read_table(spark, root, "signals"),
-            mailbox=read_table(spark, root, "mailbox"),
-            population_cells=read_table(spark, root, "population_cells"),
-        )
+        return cls(**{name: partial(read_table, spark, root, name) for name in cls.NAMES})
 
 
 def region_provinces(spark: SparkSession, root: str) -> DataFrame:

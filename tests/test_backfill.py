@@ -62,8 +62,8 @@ def single_runs(spark, folder, known_only=False):
     for as_of in MONTHS:
         tables = CampaignTables.load(spark, folder)
         if known_only:
-            tables = replace(tables, mailbox=tables.mailbox.where(F.col("loaded_ts") < F.lit(as_of)),
-                             signals=tables.signals.where(F.col("created_ts") < F.lit(as_of)))
+            tables = tables.replacing(mailbox=tables.mailbox.where(F.col("loaded_ts") < F.lit(as_of)),
+                                      signals=tables.signals.where(F.col("created_ts") < F.lit(as_of)))
         yield date(as_of.year, as_of.month, 1), CampaignRun(tables, RunSet(as_of), RunSpec(campaign_jobs.CAMPAIGN))
 
 

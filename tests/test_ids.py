@@ -93,7 +93,7 @@ def test_birth_month(spark, value, expected):
 
 
 def test_number_cells(spark):
-    values = [10000000137.0, 10000000137.9, -3.7, float("nan"), float("inf"), 1e30, None]
+    values = [10000000137.0, 10000000137.9, -3.7, float("nan"), float("inf"), 1e19, -1e30, None]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(number_cell_id("v")).collect()]
-    assert got == ["10000000137", "10000000137", "-3", None, None, None, None]
+    assert got == ["10000000137", "10000000137", "-3", None, None, "1" + 19 * "0", "-1" + 30 * "0", None]

@@ -10,7 +10,7 @@ import pytest
 
 from cohortcast import schemas
 from cohortcast.plans import source_jobs
-from cohortcast.sources.jdbc import profile_from_settings, scan_jdbc, scan_named_source
+from cohortcast.sources.jdbc import even_slices, profile_from_settings, scan_jdbc, scan_jdbc_rows, scan_named_source
 from cohortcast.sources.objects import scan_text_objects
 
 DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -79,3 +79,25 @@ def test_schemas_cover_the_members_table():
     assert [f.name for f in schemas.MEMBERS.fields][:7] == [
         "member_id", "province", "birth_ymd", "status", "valid_from_ymd", "valid_to_ymd", "regime"]
     assert datetime(2026, 1, 1)
+
+
+def test_slices_are_even_although_ids_crowd(spark):
+    url = "jdbc:derby:memory:slices_test;create=true"
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    statement = conn.createStatement()
+    statement.execute("CREATE TABLE SIGNALS (TARGET_ID VARCHAR(64), SIGNAL_ID VARCHAR(8), INACTIVE INT, CREATED_TS TIMESTAMP)")
+    crowded = [str(10_000_000_000 + i) for i in range(900)]
+    ids = [*crowded, *(f"2{i}" for i in range(40)), " 7\t", "7", "7 ", "", "O'Hara", None, None]
+    for start in range(0, len(ids), 200):
+        values = ", ".join("(" + ("NULL" if i is None else "'" + i.replace("'", "''") + "'") + ", 'x ', 0, '2026-03-29 02:30:00.5')"
+                           for i in ids[start:start + 200])
+        statement.execute(f"INSERT INTO SIGNALS VALUES {values}")
+    conn.close()
+    slices = even_slices(spark, url, "SIGNALS", "TARGET_ID", 6, {"driver": DRIVER})
+    sizes = [scan_jdbc(spark, url, query=f"SELECT * FROM SIGNALS WHERE {s}", options={"driver": DRIVER}).count() for s in slices]
+    assert sum(sizes) == len(ids) and 6 <= len(sizes) <= 9 and max(sizes) <= len(ids) / 6 + 1
+    rows = scan_jdbc_rows(spark, url, "SIGNALS", schemas.SIGNALS, "TARGET_ID", 6, "signal_id = 'x'", {"driver": DRIVER})
+    assert rows.rdd.getNumPartitions() == len(slices)
+    assert sorted((r.target_id for r in rows.collect()), key=str) == sorted(ids, key=str)
+    assert {(r.signal_id, r.created_ts) for r in rows.collect()} == {("x ", datetime(2026, 3, 29, 2, 30, 0, 500000))}
+    assert rows.where("signal_id = 'x'").count() == 0
