@@ -17,8 +17,8 @@ from cohortcast.config import CHANNELS, REGIONS, CampaignSettings, RunSpec
 from cohortcast.functions.periods import RunSet, list_name, monthly_run_dates
 from cohortcast.operators.timeline import Timeline
 from cohortcast.plans.campaign_jobs import CAMPAIGN, run_root
-from cohortcast.sinks.lists import (LIST_SCHEMA, list_written, mark_month, materialize, month_marked, parse_list_names,
-                                    write_send_lists)
+from cohortcast.sinks.lists import (list_paths, list_written, mark_month, materialize, month_marked, parse_list_names,
+                                    read_lists, write_send_lists)
 from cohortcast.sources.tables import CampaignTables
 
 # Run dates of the data span: the 15th of every month from February 2024 to January 2027.
@@ -67,10 +67,7 @@ def backfill_lists(spark: SparkSession, data_dir: str, output_root: str,
 
         with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
             list(pool.map(write_month, (months[d] for d in pending)))
-    paths = [f"{output_root.rstrip('/')}/{n}" for d in run_dates for n in _names(months[d])]
-    rows = (spark.read.schema(LIST_SCHEMA).option("header", True).csv(paths)
-            .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("list_name"),
-                    "member_id"))
+    rows = read_lists(spark, list_paths(output_root, [n for d in run_dates for n in _names(months[d])]))
     return parse_list_names(rows).select("campaign_month", "region", "channel", "member_id")
 
 

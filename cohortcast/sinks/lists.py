@@ -120,16 +120,27 @@ def write_summaries(summary: DataFrame, root: str, months: list[date], regions:
             rows.drop("campaign_month").write.mode("overwrite").option("header", True).csv(path)
 
 
+def write_report(report: DataFrame, root: str, month: date) -> None:
+    """Keep a run's report with its lists, as ``Report_{MM}_{YYYY}``."""
+    report.write.mode("overwrite").option("header", True).csv(_join(root, f"Report_{month.month:02d}_{month.year}"))
+
+
+def list_paths(root: str, names: list[str]) -> list[str]:
+    return [_join(root, name) for name in names]
+
+
 LIST_NAME_PATTERN = r"^(.+)_(eBox|Paper)_Send_([0-9]{2})_([0-9]{4})$"
 
 
+def read_lists(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Rows of the list folders at ``paths``: list_name, member_id (header-only lists give no rows)."""
+    return (spark.read.schema(LIST_SCHEMA).option("header", True).csv(paths)
+            .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("list_name"), "member_id"))
+
+
 def read_send_lists(spark: SparkSession, root: str, pattern: str = "*_Send_*") -> DataFrame:
-    """Read back every list folder under ``root``: list_name, member_id (header-only lists give no rows)."""
-    df = (spark.read.schema(LIST_SCHEMA).option("header", True)
-          .csv(_join(root, pattern))
-          .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("list_name"),
-                  "member_id"))
-    return df
+    """Read back every list folder under ``root``: list_name, member_id."""
+    return read_lists(spark, _join(root, pattern))
 
 
 def parse_list_names(df: DataFrame) -> DataFrame:
@@ -157,10 +168,7 @@ def delivery_manifest(spark: SparkSession, root: str, month: date, regions: list
         "region string, channel string, list_name string, present boolean")
     found = [name for name, ok in present.items() if ok]
     if found:
-        paths = [_join(root, n) for n in found]
-        rows = (spark.read.schema(LIST_SCHEMA).option("header", True).csv(paths)
-                .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2).alias("list_name"))
-                .groupBy("list_name").agg(F.count(F.lit(1)).alias("n")))
+        rows = read_lists(spark, list_paths(root, found)).groupBy("list_name").agg(F.count(F.lit(1)).alias("n"))
         grid = grid.join(rows, "list_name", "left")
     else:
         grid = grid.withColumn("n", F.lit(None).cast("bigint"))
