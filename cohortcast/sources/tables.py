@@ -37,6 +37,9 @@ def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+Table = DataFrame | Callable[[], DataFrame]
+
+
 class CampaignTables:
     """The campaign's inputs: members, coverage, signals, mailbox, population_cells.
 
@@ -46,10 +49,8 @@ class CampaignTables:
 
     NAMES = ("members", "coverage", "signals", "mailbox", "population_cells")
 
-    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
-        if set(tables) != set(self.NAMES):
-            raise ValueError(f"give exactly the tables {self.NAMES}")
-        self._tables = tables
+    def __init__(self, members: Table, coverage: Table, signals: Table, mailbox: Table, population_cells: Table):
+        self._tables = dict(zip(self.NAMES, (members, coverage, signals, mailbox, population_cells)))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in self.NAMES:
