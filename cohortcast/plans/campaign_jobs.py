@@ -203,6 +203,16 @@ def run_campaign(spark: SparkSession, data_dir: str, output_root: str, as_of: da
     return lists.drop("campaign_month"), summary.drop("campaign_month")
 
 
+def replace_campaign(run: CampaignRun, output_root: str) -> tuple[DataFrame, DataFrame]:
+    """As ``write_campaign``, but the month's earlier lists stay in force until the new ones are complete.
+
+    Readers find the lists with ``sinks.releases.lists_root``.
+    """
+    from cohortcast.sinks.releases import new_release
+    with new_release(run.spark, output_root, run.runs.first.campaign_month) as folder:
+        return write_campaign(run, folder)
+
+
 def campaign_send_lists(spark: SparkSession, data_dir: str, output_root: str | None = None,
                         as_of: date | str = RUN_DATE, settings: CampaignSettings = CAMPAIGN) -> DataFrame:
     """Monthly run for both regions, written under ``output_root`` (a new shared folder if none); returns the list rows."""

@@ -61,14 +61,25 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hadoop_path = _file_system(spark, path)
+    fs.create(hadoop_path, True).close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in ``folder``; none if there is no such folder."""
+    fs, path = _file_system(spark, folder)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
 def _month_mark(root: str, run_id: str, month: date) -> str:
     return _join(root, "_runs", run_id, month.isoformat())
 
 
 def mark_month(spark: SparkSession, root: str, run_id: str, month: date) -> None:
     """Note that the run ``run_id`` has written all lists of ``month`` under ``root``."""
-    fs, path = _file_system(spark, _month_mark(root, run_id, month))
-    fs.create(path, True).close()
+    touch(spark, _month_mark(root, run_id, month))
 
 
 def month_marked(spark: SparkSession, root: str, run_id: str, month: date) -> bool:
