@@ -33,6 +33,7 @@ from cohortcast.functions.periods import RunSet, date_lit
 from cohortcast.operators import eligibility as elig
 from cohortcast.operators import mailbox as mbox
 from cohortcast.operators import population as pop
+from cohortcast.operators.digest import readers_from, unread_from
 from cohortcast.sources.tables import CampaignTables
 
 SUMMARY_METRICS = ("base", "opted_out", "ebox_send", "paper_send", "no_ebox", "not_read")
@@ -55,8 +56,9 @@ class CampaignRun:
     stages, so any plan mixing them reuses the same exchanges.
     """
 
-    def __init__(self, tables: CampaignTables, runs: RunSet, spec: RunSpec):
-        self.tables, self.runs, self.spec = tables, runs, spec
+    def __init__(self, tables: CampaignTables, runs: RunSet, spec: RunSpec, mailbox_digest: DataFrame | None = None):
+        """With ``mailbox_digest`` (see ``operators.digest``) the mailbox itself is not read."""
+        self.tables, self.runs, self.spec, self.mailbox_digest = tables, runs, spec, mailbox_digest
 
     # Stages are built on first use, so a job pays only for the stages it reads.
 
@@ -78,11 +80,15 @@ class CampaignRun:
 
     @cached_property
     def unread(self) -> DataFrame:
+        if self.mailbox_digest is not None:
+            return unread_from(self.mailbox_digest, self.runs)
         return mbox.unread_reminders(self.tables.mailbox, self.runs, self.spec.settings)
 
     @cached_property
     def readers(self) -> DataFrame:
         """One run: distinct reader ids. Several runs: each id's latest qualifying read."""
+        if self.mailbox_digest is not None:
+            return readers_from(self.mailbox_digest, self.runs)
         if self.runs.single:
             return mbox.active_readers(self.tables.mailbox, self.runs, self.spec.settings)
         return mbox.reader_last_reads(self.tables.mailbox, self.runs, self.spec.settings)

@@ -33,11 +33,12 @@ RUN_DATE = date(2026, 7, 15)
 
 
 def campaign_run(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE,
-                 unread_scope: str = "all", settings: CampaignSettings = CAMPAIGN) -> CampaignRun:
-    """All stages of the run on ``as_of`` over the tables in ``data_dir``."""
+                 unread_scope: str = "all", settings: CampaignSettings = CAMPAIGN,
+                 mailbox_digest: DataFrame | None = None) -> CampaignRun:
+    """All stages of the run on ``as_of`` over the tables in ``data_dir``, with a stored mailbox digest if given."""
     tables = CampaignTables.load(spark, data_dir)
     runs = RunSet(as_of, settings.lookback_months)
-    return CampaignRun(tables, runs, RunSpec(settings=settings, unread_scope=unread_scope))
+    return CampaignRun(tables, runs, RunSpec(settings=settings, unread_scope=unread_scope), mailbox_digest)
 
 
 def active_affiliations(spark: SparkSession, data_dir: str, as_of: date | str = RUN_DATE) -> DataFrame:

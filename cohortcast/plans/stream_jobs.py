@@ -39,6 +39,14 @@ def unread_reminders_stream(spark: SparkSession, data_dir: str, root: str | None
                                          as_of, CAMPAIGN)
 
 
+def mailbox_member_digest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What the mailbox says about each member, kept up to date from newly delivered documents only.
+
+    ``campaign_jobs.campaign_run`` takes it in place of the mailbox.
+    """
+    return feeds.member_digest(_mailbox(spark, data_dir), _paths(spark, root, "member-digest"), CAMPAIGN)
+
+
 def opt_out_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The campaign's opt-out set maintained from the signal feed."""
     signals = feeds.read_feed(spark, feeds.feed_path(data_dir, "signals"), "signals")

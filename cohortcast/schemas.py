@@ -36,6 +36,8 @@ POPULATION_CELLS = _schema(
 
 REGION_PROVINCES = _schema(("province", I), ("province_code", S), ("region", S))
 
+REMINDER_OUTCOMES = _schema(("outcome_id", L), ("member_id", S), ("kind", S), ("channel", S), ("outcome_ts", TS))
+
 TABLES: dict[str, T.StructType] = {
     "members": MEMBERS,
     "coverage": COVERAGE,
@@ -43,4 +45,5 @@ TABLES: dict[str, T.StructType] = {
     "mailbox": MAILBOX,
     "population_cells": POPULATION_CELLS,
     "region_provinces": REGION_PROVINCES,
+    "reminder_outcomes": REMINDER_OUTCOMES,
 }

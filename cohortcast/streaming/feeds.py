@@ -28,7 +28,9 @@ from cohortcast import schemas
 from cohortcast.config import CampaignSettings
 from cohortcast.functions.ids import canonical_id, opt_out_key
 from cohortcast.functions.periods import date_lit, run_calendar, ts_lit
+from cohortcast.operators.digest import combine_records, document_records
 from cohortcast.operators.mailbox import inbox_reads, left_unread
+from cohortcast.sinks.lists import file_names
 from cohortcast.sources.tables import cast_to
 
 
@@ -75,20 +77,47 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
+# A log with more parts than this is merged into one.
+MOST_PARTS = 8
+
+
 def drain_log(stream: DataFrame, paths: StreamPaths, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run ``stream`` to the end of its input, logging ``combine`` of every micro-batch; return the whole log.
 
-    Batches are written under ``batch=<id>`` and never read again while the
-    stream runs; a replayed batch overwrites its own folder. The log may hold a
-    key once per batch, so readers combine it once more.
+    ``combine`` keeps the columns and may be applied to its own results. Batches are
+    written under ``batch=<id>``; a replayed batch overwrites its own folder. Once the
+    input is drained, more than ``MOST_PARTS`` parts are merged, so the log stays at
+    about one row per key however many batches it took. It may hold a key once per
+    part, so readers combine it once more.
     """
-    schema = combine(stream).schema
-
     def write(batch: DataFrame, epoch: int) -> None:
         combine(batch).write.mode("overwrite").parquet(f"{paths.sink}/batch={epoch}")
 
     drain_batches(stream, paths, "append", write)
-    return _kept(stream.sparkSession, paths, schema)
+    merge_log(stream.sparkSession, paths, stream.schema, combine)
+    return read_log(stream.sparkSession, paths, stream.schema)
+
+
+def _log_parts(spark: SparkSession, paths: StreamPaths) -> list[tuple[int, str]]:
+    """What makes up the log, as (last batch, folder): its latest complete merge and the batches after that."""
+    def numbered(folder: str, prefix: str) -> list[tuple[int, str]]:
+        return sorted((int(n.removeprefix(prefix)), f"{folder}/{n}") for n in file_names(spark, folder) if n.startswith(prefix))
+
+    merged = [part for part in numbered(f"{paths.sink}_merged", "upto=") if "_SUCCESS" in file_names(spark, part[1])][-1:]
+    return merged + [part for part in numbered(paths.sink, "batch=") if not merged or part[0] > merged[0][0]]
+
+
+def merge_log(spark: SparkSession, paths: StreamPaths, schema: T.StructType, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the log's parts into one if there are many. Parts that went into a merge are no longer read, but stay."""
+    parts = _log_parts(spark, paths)
+    if len(parts) > MOST_PARTS:
+        combine(read_log(spark, paths, schema)).write.mode("overwrite").parquet(f"{paths.sink}_merged/upto={parts[-1][0]}")
+
+
+def read_log(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
+    """The log as it stands; no rows before its first batch."""
+    parts = [path for _, path in _log_parts(spark, paths)]
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
 def _kept(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
@@ -116,9 +145,9 @@ def readers_stream(mailbox: DataFrame, paths: StreamPaths, as_of: date, settings
     """
     since = run_calendar(as_of, settings.lookback_months).lookback_start
     reads = (mailbox.where(inbox_reads(mailbox, settings))
-             .select(canonical_id("recipient_id").alias("member_id"), "read_ts")
+             .select(canonical_id("recipient_id").alias("member_id"), F.col("read_ts").alias("last_read"))
              .where(F.col("member_id").isNotNull()))
-    log = drain_log(reads, paths, lambda batch: batch.groupBy("member_id").agg(F.max("read_ts").alias("last_read")))
+    log = drain_log(reads, paths, lambda batch: batch.groupBy("member_id").agg(F.max("last_read").alias("last_read")))
     return log.where(F.col("last_read") >= ts_lit(since)).select("member_id").distinct()
 
 
@@ -137,6 +166,14 @@ def unread_reminders_stream(mailbox: DataFrame, paths: StreamPaths, as_of: date,
     return log.where(F.col("data_month") == date_lit(cal.data_month)).select("member_id").distinct()
 
 
+def member_digest(mailbox: DataFrame, paths: StreamPaths, settings: CampaignSettings) -> DataFrame:
+    """The stored mailbox digest brought up to date from the documents that arrived since the last call.
+
+    Output: member_id, last_read_ts, unread_months (see ``operators.digest``).
+    """
+    return combine_records(drain_log(document_records(mailbox, settings), paths, combine_records))
+
+
 def opt_out_stream(signals: DataFrame, paths: StreamPaths, settings: CampaignSettings) -> DataFrame:
     """The campaign's opt-out keys, maintained from the signal feed. Output: member_key.
 
@@ -213,8 +250,8 @@ def new_readers_stream(mailbox: DataFrame, paths: StreamPaths, settings: Campaig
     counts are taken from the earliest of them. Output: day, new_readers.
     """
     reads = (mailbox.where(inbox_reads(mailbox, settings))
-             .select(canonical_id("recipient_id").alias("member_id"), "loaded_ts")
+             .select(canonical_id("recipient_id").alias("member_id"), F.col("loaded_ts").alias("first_loaded"))
              .where(F.col("member_id").isNotNull()))
-    log = drain_log(reads, paths, lambda batch: batch.groupBy("member_id").agg(F.min("loaded_ts").alias("first_loaded")))
+    log = drain_log(reads, paths, lambda batch: batch.groupBy("member_id").agg(F.min("first_loaded").alias("first_loaded")))
     return (log.groupBy("member_id").agg(F.min("first_loaded").alias("first_loaded"))
             .groupBy(F.to_date("first_loaded").alias("day")).agg(F.count(F.lit(1)).alias("new_readers")))

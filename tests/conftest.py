@@ -10,7 +10,7 @@ import pytest
 from cohortcast.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-CAMPAIGN_TABLES = ("members", "coverage", "signals", "mailbox", "population_cells", "region_provinces")
+CAMPAIGN_TABLES = ("members", "coverage", "signals", "mailbox", "population_cells", "region_provinces", "reminder_outcomes")
 
 
 def data_dir(name: str) -> str:
