@@ -167,7 +167,7 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     settled, todo, attempt, left, idle = None, real, 0, real.count(), 0
     while True:
         longer = min(attempt, 20)
-        draws = min(4 ** max(attempt - 1, 0), MOST_DRAWS)
+        draws = min(16 ** attempt, MOST_DRAWS)
         tries = todo.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         seeded = tries.withColumn("seed", F.concat(*(F.sha2(F.concat_ws(
             "|", F.lit(key), F.lit(attempt), "draw", F.lit(part), "kind", "gender", "identity"), 256) for part in range(2 + longer // 4))))
