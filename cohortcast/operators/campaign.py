@@ -56,9 +56,14 @@ class CampaignRun:
     stages, so any plan mixing them reuses the same exchanges.
     """
 
-    def __init__(self, tables: CampaignTables, runs: RunSet, spec: RunSpec, mailbox_digest: DataFrame | None = None):
-        """With ``mailbox_digest`` (see ``operators.digest``) the mailbox itself is not read."""
+    def __init__(self, tables: CampaignTables, runs: RunSet, spec: RunSpec, mailbox_digest: DataFrame | None = None,
+                 target_ids: DataFrame | None = None):
+        """With ``mailbox_digest`` (see ``operators.digest``) the mailbox itself is not read.
+
+        ``target_ids`` (pop_folder, member_id) take the place of the target workbooks.
+        """
         self.tables, self.runs, self.spec, self.mailbox_digest = tables, runs, spec, mailbox_digest
+        self.target_ids = target_ids
 
     # Stages are built on first use, so a job pays only for the stages it reads.
 
@@ -76,6 +81,8 @@ class CampaignRun:
 
     @cached_property
     def id_cells(self) -> DataFrame:
+        if self.target_ids is not None:
+            return self.target_ids
         return pop.workbook_id_cells(self.tables.population_cells)
 
     @cached_property
