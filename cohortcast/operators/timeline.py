@@ -37,6 +37,8 @@ from cohortcast.sources.tables import CampaignTables
 
 MOST_RUNS = 62  # bits of a signed 64-bit integer, with room for the sign
 VIEWS = ("now", "then")
+LISTS = {EBOX: "ebox_now", PAPER: "paper_now"}
+OUTCOME_KINDS = {"RETURNED_POST": "returned_post", "CHANNEL_CHANGE": "channel_changes", "COMPLAINT": "complaints", "QUESTION": "questions"}
 
 
 def both(*bits: Column) -> Column:
@@ -205,12 +207,41 @@ class Timeline:
         kept = [c for c in rows.columns if c != bits]
         return rows.where(F.col(bits) != 0).select(F.explode(F.transform(held, lambda m: m["month"])).alias("campaign_month"), *kept)
 
+    @property
+    def entries(self) -> DataFrame:
+        """region, member_id, channel and the runs on whose list the member is."""
+        channels = F.array(*(F.struct(F.lit(name).alias("channel"), F.col(bits).alias("runs")) for name, bits in LISTS.items()))
+        return self.members.select("region", "member_id", F.inline(channels)).where("runs <> 0")
+
     def send_lists(self) -> DataFrame:
         """Every list entry of every run: campaign_month, region, channel, member_id."""
-        channels = F.array(*(F.struct(F.lit(name).alias("channel"), F.col(bits).alias("runs"))
-                             for name, bits in ((EBOX, "ebox_now"), (PAPER, "paper_now"))))
-        return self.by_month(self.members.select("region", "member_id", F.inline(channels)), "runs") \
-            .select("campaign_month", "region", "channel", "member_id")
+        return self.by_month(self.entries, "runs").select("campaign_month", "region", "channel", "member_id")
+
+    def outcomes(self, outcomes: DataFrame) -> DataFrame:
+        """What came back after each run, per list: campaign_month, region, channel, entries, outcomes and a count per kind.
+
+        An outcome belongs to the latest run up to its time that has the member on a list of
+        its channel, and counts in every region whose list does. Outcomes without such a run
+        or without a channel count nowhere. Lists without entries or outcomes show 0.
+        """
+        begun = self.runs_where(lambda cal: F.col("outcome_ts") >= ts_lit(day_start(cal.as_of)))
+        kind = F.upper(trim_ws("kind"))
+        # A member's outcomes between two runs are counted before they meet the lists.
+        known = outcomes.where(F.col("channel").isin(*LISTS)).select(
+            canonical_id("member_id").alias("member_id"), "channel", F.when(kind.isin(*OUTCOME_KINDS), kind).alias("kind"), begun.alias("begun")) \
+            .where("member_id is not null and begun <> 0").groupBy("member_id", "channel", "kind", "begun").agg(F.count("*").alias("n"))
+        listed = self.entries.groupBy("member_id", "channel").agg(
+            F.bit_or("runs").alias("anywhere"), F.collect_list(F.struct("region", "runs")).alias("regions"))
+        candidates = both(F.col("anywhere"), F.col("begun"))
+        latest = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(candidates)) - 1)
+        counted = known.join(listed, ["member_id", "channel"]).where(candidates != 0) \
+            .select("channel", "kind", "n", latest.alias("latest"), F.inline("regions")).where(both(F.col("runs"), F.col("latest")) != 0) \
+            .groupBy("region", "channel", "latest").agg(
+                F.sum("n").alias("outcomes"), *(F.sum(F.when(F.col("kind") == k, F.col("n"))).alias(c) for k, c in OUTCOME_KINDS.items()))
+        entries = self._counts(dict(LISTS)).withColumnsRenamed({"stage": "channel", "n": "entries"})
+        key, counts = ["campaign_month", "region", "channel"], ["entries", "outcomes", *OUTCOME_KINDS.values()]
+        return self._grid().select("*", F.explode(F.array(*map(F.lit, LISTS))).alias("channel")) \
+            .join(entries, key, "left").join(self.by_month(counted, "latest"), key, "left").na.fill(0, counts).select(*key, *counts)
 
     def list_changes(self) -> DataFrame:
         """List entries that are in one view only: campaign_month, region, channel, member_id, change.

@@ -19,7 +19,7 @@ from cohortcast.operators.timeline import Timeline
 from cohortcast.plans.campaign_jobs import CAMPAIGN, run_root
 from cohortcast.sinks.lists import (list_paths, list_written, mark_month, materialize, month_marked, parse_list_names,
                                     read_lists, write_send_lists)
-from cohortcast.sources.tables import CampaignTables
+from cohortcast.sources.tables import CampaignTables, read_table
 
 # Run dates of the data span: the 15th of every month from February 2024 to January 2027.
 SPAN_FIRST = date(2024, 2, 15)
@@ -111,3 +111,8 @@ def repeat_paper_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     Output: campaign_month, region, paper, repeats (months after the first of the span).
     """
     return backfill_run(spark, data_dir).repeated_paper()
+
+
+def outcomes_by_run(spark: SparkSession, data_dir: str, run_dates: list[date] | None = None) -> DataFrame:
+    """Returned post, channel requests, complaints and questions after each monthly run, per send list: judges both channels."""
+    return backfill_run(spark, data_dir, run_dates).outcomes(read_table(spark, data_dir, "reminder_outcomes"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.config import RunSpec
+from cohortcast.functions.ids import canonical_id
 from cohortcast.functions.periods import RunSet
 from cohortcast.operators.campaign import CampaignRun
 from cohortcast.plans import backfill_jobs, campaign_jobs, insight_jobs
-from cohortcast.sources.tables import CampaignTables
+from cohortcast.sources.tables import CampaignTables, read_table
 
 from conftest import data_dir
 
@@ -92,6 +95,27 @@ def test_reminder_gaps_name_the_furthest_point(spark):
     assert sorted(map(tuple, backfill_jobs.backfill_run(spark, folder, MONTHS).reminder_gaps().collect())) == expected
 
 
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_outcomes_belong_to_the_latest_run_with_the_member(spark, name):
+    folder = data_dir(name)
+    lists = {month: {tuple(r)[-3:] for r in run.send_lists().collect()} for month, run in single_runs(spark, folder)}
+    expected = {(month, region, channel): Counter(entries=sum(e[:2] == (region, channel) for e in lists[month]))
+                for month in lists for region in ("Brussels", "Wallonie") for channel in ("eBox", "Paper")}
+    outcomes = read_table(spark, folder, "reminder_outcomes").withColumn("member_id", canonical_id("member_id"))
+    for r in outcomes.where("member_id is not null").collect():
+        for as_of in reversed(MONTHS):
+            month = date(as_of.year, as_of.month, 1)
+            regions = [e[0] for e in lists[month] if e[1:] == (r.channel, r.member_id)]
+            if regions and datetime(as_of.year, as_of.month, as_of.day) <= r.outcome_ts:
+                for region in regions:
+                    expected[month, region, r.channel].update(["outcomes", (r.kind or "").strip().upper()])
+                break
+    names = ("entries", "outcomes", "RETURNED_POST", "CHANNEL_CHANGE", "COMPLAINT", "QUESTION")
+    rows = backfill_jobs.outcomes_by_run(spark, folder, MONTHS).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in rows} == {k: tuple(n[c] for c in names) for k, n in expected.items()}
+    assert len(rows) == 12 and (name == "odd" or sum(r.outcomes for r in rows) > 0)
+
+
 def test_lookback_scenarios_equal_runs_with_that_setting(spark):
     folder = data_dir("sf0.01")
     got = {(r.lookback_months, r.region): tuple(r)[2:] for r in insight_jobs.lookback_scenarios(spark, folder).collect()}
