@@ -7,8 +7,8 @@ suffixes from these places are sorted in runs, each run is front-coded (a suffix
 stores only what follows the prefix it shares with the one before), and the runs
 are exchanged and merged by loser trees. A tree's entries know how much they share
 with the last suffix put out: the longer prefix wins without looking at a byte, and
-bytes that are known to agree are never compared again. Neighbours in the merged
-order then show which strings around each place occur earlier.
+bytes that are known to agree are never compared again. The prefix lengths that the
+merge hands out with its suffixes then tell which strings around each place occur earlier.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ RESOLVE_ROWS = 20_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 NO_LIMIT = 1 << 30
+NULL_ID = -(1 << 63)
+# Places in a text count from a multiple of 2**32 that its hash picks, which keeps texts of one id apart.
+TEXT_BITS = 32
 
 
 def _power(n: int) -> np.uint64:
@@ -155,29 +158,35 @@ def merge_runs(runs: list[Iterable[tuple]]) -> Iterator[tuple]:
 def earlier_strings(rows: list[tuple], span: int) -> Iterator[tuple[int, int, int]]:
     """(document, start, end) of the bytes around each place that lie in strings which occur earlier.
 
-    ``rows`` are (suffix, bytes before, document, place) and hold all places that
-    share their first GRAM bytes with any of them.
+    ``rows`` are entries of the merged order, (bytes shared with the entry before, suffix,
+    bytes before it, document, place), with all places that share their first GRAM bytes.
+    Entries agree on their first n bytes if no shared length between them is below n. The
+    bytes before the places are compared alike, in the order of their reversed strings.
     """
-    rows.sort(key=lambda r: (r[2], r[3]))
-    lead = span - GRAM
-    text = b"".join(r[1].rjust(lead, b"\0") + r[0].ljust(span, b"\0") for r in rows)
-    code = np.frombuffer(text, np.uint8).reshape(len(rows), lead + span)
-    ahead, behind = np.array([len(r[1]) for r in rows]), np.array([len(r[0]) for r in rows])
-    first, last = np.full(len(rows), NO_LIMIT), np.full(len(rows), -1)
-    value = np.zeros(len(rows), np.uint64)
-    for i in range(span - 1):
-        value = value * FACTOR + BYTE_CODES[code[:, i]]
+    lead, n = span - GRAM, len(rows)
+    shared, docs, places = (np.array([r[i] for r in rows], np.int64) for i in (0, 3, 4))
+    ahead, behind = np.array([len(r[2]) for r in rows]), np.array([len(r[1]) for r in rows])
+    reverse = [r[2][::-1] for r in rows]
+    order = sorted(range(n), key=reverse.__getitem__)
+    shared_before = np.array([0, *(shared_length(reverse[a], reverse[b], 0) for a, b in zip(order, order[1:]))])
+    seat = np.empty(n, np.int64)
+    seat[order] = np.arange(n)
+    by_place = np.lexsort((places, docs))
+    same_place = (np.diff(docs[by_place]) == 0) & (np.diff(places[by_place]) == 0)  # a row that the input repeats
+    by_place = by_place[np.concatenate([[True], ~same_place])]
+    ahead, behind, seat = ahead[by_place], behind[by_place], seat[by_place]
+    first, last = np.full(len(by_place), NO_LIMIT), np.full(len(by_place), -1)
     for start in range(lead + 1):
-        value = value * FACTOR + BYTE_CODES[code[:, start + span - 1]]
+        after, before = np.cumsum(shared < start + GRAM)[by_place], np.cumsum(shared_before < lead - start)[seat]
         held = np.flatnonzero((ahead >= lead - start) & (behind >= start + GRAM))
-        order = held[np.argsort(value[held], kind="stable")]
-        again = order[1:][value[order[1:]] == value[order[:-1]]]
+        alike = (after * (n + 1) + before)[held]
+        grouped = np.argsort(alike, kind="stable")
+        again = held[grouped[1:][alike[grouped[1:]] == alike[grouped[:-1]]]]
         first[again] = np.minimum(first[again], start)
         last[again] = start
-        value -= BYTE_CODES[code[:, start]] * _power(span - 1)
     for i in np.flatnonzero(last >= 0).tolist():
-        at = rows[i][3] - lead
-        yield rows[i][2], at + int(first[i]), at + int(last[i]) + span
+        at = int(places[by_place[i]]) - lead
+        yield int(docs[by_place[i]]), at + int(first[i]), at + int(last[i]) + span
 
 
 def joined_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -216,7 +225,10 @@ def sorted_runs(held: dict[bytes, tuple], done: dict[int, list], buckets: int) -
 
 
 def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
-    """(id, starts, ends): per document, byte spans that lie in strings of ``span`` bytes which occur earlier."""
+    """(id, starts, ends): per document, byte spans that lie in strings of ``span`` bytes which occur earlier.
+
+    ``docs`` has the columns id, text and base, from which the text's places count.
+    """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     merges = max(1, parts // 2)  # a task merges more bytes than it sorts, and fewer merges cut a document's result less
@@ -224,34 +236,39 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(doc, *anchors((text or "").encode("utf-8", "replace"), span))
-                     for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            found = [(doc, places + base, codes) for doc, text, base in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "base")))
+                     for places, codes in [anchors((text or "").encode("utf-8", "replace"), span)]]
             if found:
                 code, doc, place = spread_repeats(np.concatenate([c for _, _, c in found]),
                                                   np.concatenate([np.full(len(at), doc) for doc, at, _ in found]),
                                                   np.concatenate([at for _, at, _ in found]))
                 for i in range(0, len(code), 1 << 16):
                     yield pa.RecordBatch.from_arrays([pa.array(x[i:i + (1 << 16)]) for x in (
-                        code.view(np.int64), doc.astype(np.int64), place.astype(np.int32))], ["code", "id", "place"])
+                        code.view(np.int64), doc.astype(np.int64), place)], ["code", "id", "place"])
 
     same = Window.partitionBy("code").orderBy("code")
-    shared = docs.mapInArrow(places, "code long, id long, place int") \
+    shared = docs.mapInArrow(places, "code long, id long, place long") \
         .select("code", "id", "place", F.lag("code").over(same).alias("a"), F.lead("code").over(same).alias("b")) \
         .where("a is not null or b is not null") \
         .groupBy("id").agg(F.collect_list("place").alias("places"))
     # A left join, so that its shuffle of the texts is the one that the final join of texts and spans reuses.
-    texts = docs.join(shared, "id", "left").select("id", "text", "places")
+    texts = docs.join(shared, "id", "left").select("id", "text", "base", "places")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bytes, tuple] = {}
         done: dict[int, list] = {}
         for batch in batches:
-            for doc, text, at in zip(*(c.to_pylist() for c in batch.columns)):
-                raw = text.encode("utf-8", "replace") if at else b""
+            for doc, text, base, at in zip(*(c.to_pylist() for c in batch.columns)):
+                raw = text.encode("utf-8", "replace") if at and text else b""
                 for place in set(at or ()):
-                    before, suffix = raw[max(0, place - span + GRAM):place], raw[place:place + span]
+                    start = place - base
+                    if not 0 <= start < len(raw):
+                        continue  # of another text with this id
+                    before, suffix = raw[max(0, start - span + GRAM):start], raw[start:start + span]
                     around = len(before).to_bytes(2) + before + suffix
                     new, old = (suffix, before, doc, place), held.get(around)
+                    if old is not None and old[2:4] == (doc, place):
+                        continue
                     if old is not None and old[2:4] < (doc, place):
                         new, old = old, new
                     held[around] = new
@@ -287,7 +304,7 @@ def repeated_spans(docs: DataFrame, span: int) -> DataFrame:
                         for doc, start, end in earlier_strings(ready, span):
                             found.setdefault(doc, []).append((start, end))
                         ready = []
-                group.append(tuple(entry))
+                group.append((shared_bytes, *entry))
             ready += group if len(group) > 1 else []
             for doc, start, end in earlier_strings(ready, span) if ready else ():
                 found.setdefault(doc, []).append((start, end))
@@ -302,26 +319,29 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A string of ``span`` bytes occurs earlier if it also starts in a document of
     smaller id, or further ahead in the same one. ``removed`` lists the removed
-    spans (start, end) in order, ``kept`` holds the other bytes in one piece. Ids
-    are distinct integers. A null text counts as empty; texts shorter than
-    ``span`` stay whole.
+    spans (start, end) in order, ``kept`` holds the other bytes in one piece. A null
+    text counts as empty; texts shorter than ``span`` stay whole. Ids are integers, null
+    the smallest. Different texts of one id count as documents one after the other, in
+    an order that their hashes fix; equal rows count as one document.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NULL_ID)).alias("id"), F.col(text_col).alias("text"),
+                       F.shiftleft(F.hash(text_col).cast("long"), TEXT_BITS).alias("base"))
     spans = repeated_spans(rows, span).groupBy("id").agg(F.collect_list(F.struct("starts", "ends")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, text, found in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, text, base, found in zip(*(c.to_pylist() for c in batch.columns)):
                 raw = (text or "").encode("utf-8", "replace")
-                removed = joined_spans(pair for s in found or () for pair in zip(
-                    np.frombuffer(s["starts"], np.int64).tolist(), np.frombuffer(s["ends"], np.int64).tolist()))
+                removed = joined_spans((start - base, end - base) for s in found or () for start, end in zip(
+                    np.frombuffer(s["starts"], np.int64).tolist(), np.frombuffer(s["ends"], np.int64).tolist())
+                    if base <= start < base + len(raw))
                 edges = [0, *(x for pair in removed for x in pair), len(raw)]
-                out.append({id_col: doc, "n_bytes": len(raw), "removed": [{"start": s, "end": e} for s, e in removed],
+                out.append({id_col: None if doc == NULL_ID else doc, "n_bytes": len(raw), "removed": [{"start": s, "end": e} for s, e in removed],
                             "kept": b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))})
             yield pa.RecordBatch.from_pylist(out, pa.schema([
                 (id_col, pa.int64()), ("n_bytes", pa.int64()),
                 ("removed", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())]))
 
-    return rows.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
+    return rows.join(spans, "id", "left").select("id", "text", "base", "spans").mapInArrow(
         cut, f"`{id_col}` long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
