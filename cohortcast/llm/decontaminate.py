@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortcast.llm.columns import stored
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-MOST_BROADCAST_ROWS = 1_000_000
+MOST_BROADCAST_ROWS = 1_000_000  # of at most three numbers each
 
 
 def words(text: Column) -> Column:
@@ -42,7 +42,7 @@ def kept_hashes(found: str, span: int, gram: int) -> Column:
 
 
 def small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if it is counted to be small enough, else as it is."""
+    """``df``, which holds numbers only, marked for broadcast if it is counted to be small enough, else as it is."""
     return F.broadcast(df) if df.limit(MOST_BROADCAST_ROWS + 1).count() <= MOST_BROADCAST_ROWS else df
 
 
@@ -78,7 +78,8 @@ def overlap_with_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = stored(benchmark.select(F.col(item_col).cast("string").alias("item"),
                                     words(F.col(item_text_col)).alias("words"))
-                   .where("size(words) > 0 and item is not null").distinct(), "benchmark")
+                   .where("size(words) > 0 and item is not null").distinct()
+                   .withColumn("entry", F.xxhash64("item", "words")), "benchmark")
     lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(span))).distinct().collect())
     shapes = [(n, gram if n == span else n) for n in lengths]  # at most one per word count up to span
 
@@ -87,7 +88,7 @@ def overlap_with_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str =
         kept = of_shape.withColumn("hash", F.explode(kept_hashes("words", wide, run)))
         at = F.expr(f"filter(sequence(0, size(words) - {run}), i -> hash = xxhash64("
                     + ", ".join(f"words[i + {j}]" for j in range(run)) + "))")
-        return kept.select("hash", "item", "words", F.explode(at).alias("at"), F.lit(run).alias("gram"))
+        return kept.select("hash", "entry", F.explode(F.transform(at, lambda i: F.struct(i.alias("at"), F.lit(run).alias("gram")))).alias("run"))
 
     kept = F.array_distinct(F.concat(*(kept_hashes("words", *s) for s in shapes))) if shapes else \
         F.array().cast("array<bigint>")
@@ -100,10 +101,12 @@ def overlap_with_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str =
     marks = stored(reduce(DataFrame.unionByName, (runs(*s) for s in shapes)), "benchmark-fingerprints")
     known = small(marks.select("hash").distinct())
     hits = prints.select("id", "version", F.explode("hashes").alias("hash")).join(known, "hash", "left_semi")
-    matched = hits.distinct().join(small(marks), "hash") \
-        .groupBy("id", "version", "item", "words").agg(F.collect_set(F.struct("at", "gram")).alias("runs")) \
-        .groupBy("id", "version").agg(F.collect_list(F.struct("item", "words", "runs")).alias("hits"))
-    texts = rows.withColumn("version", F.xxhash64("text")).distinct()
+    # Stored, so that its measured size decides whether it goes to the texts or the texts are shuffled, once, to meet it.
+    matched = stored(hits.distinct().join(small(marks), "hash")
+                     .groupBy("id", "version", "entry").agg(F.collect_set("run").alias("runs"))
+                     .join(items, "entry").groupBy("id", "version")
+                     .agg(F.collect_list(F.struct("item", "words", "runs")).alias("hits")), "benchmark-matches")
+    texts = rows.withColumn("version", F.xxhash64("text"))
     judged = matched.join(texts, [F.equal_null(matched["id"], texts["id"]), matched["version"] == texts["version"]]) \
         .select(matched["id"], matched["version"], "hits", words(F.col("text")).alias("doc")) \
         .select("id", "version", F.expr(f"transform(hits, hit -> struct(hit.item as item, "
@@ -112,7 +115,8 @@ def overlap_with_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str =
     shared = stored(judged.select(
         "id", "version",
         F.size(F.array_distinct(F.flatten("found.places"))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.filter("found", lambda x: F.size(x["places"]) > 0)["item"])).alias("items")), "benchmark-overlap")
+        F.array_sort(F.array_distinct(F.filter("found", lambda x: F.size(x["places"]) > 0)["item"])).alias("items"))
+        .dropDuplicates(["id", "version"]), "benchmark-overlap")
     return prints.alias("p").join(shared.alias("s"), [F.equal_null("p.id", "s.id"), F.col("p.version") == F.col("s.version")],
                                   "left") \
         .select(F.col("p.id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
