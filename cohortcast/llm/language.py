@@ -72,7 +72,8 @@ def train(texts: list[str], languages: list[str], epochs: int = 6, rate: float =
     """Fit by stochastic gradient descent on four fifths of the texts, calibrate on the rest."""
     names = sorted(set(languages))
     rng = np.random.default_rng(seed)
-    truth = np.array([names.index(x) for x in languages])
+    number = {name: i for i, name in enumerate(names)}
+    truth = np.array([number[x] for x in languages], int)
     order = rng.permutation(len(texts))
     kept, rest = order[len(order) // 5:], order[:len(order) // 5]
     embed = rng.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32)
@@ -106,25 +107,22 @@ def train(texts: list[str], languages: list[str], epochs: int = 6, rate: float =
 
 
 def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", learn: Column | None = None,
-                 key_col: str = "doc_id", per_language: int = 500, excerpt: int = 1500,
-                 most_languages: int = 200) -> LanguageModel:
-    """Learn from labelled documents where ``learn`` holds.
-
-    About ``per_language`` documents of each of the ``most_languages`` most
-    frequent labels are chosen by a hash of their key, and of each a stretch of
-    ``excerpt`` characters from a hashed position is learned. Prediction always
-    reads whole texts.
+                 key_col: str = "doc_id", per_language: int = 500) -> LanguageModel:
+    """Learn every language of the labelled documents where ``learn`` holds.
+
+    About ``per_language`` documents of each label are chosen by a hash of their key
+    and learned as whole texts; labels with fewer documents give all of them.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.where(learn) if learn is not None else rows
-    counts = rows.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(most_languages).collect()
+    counts = rows.groupBy(lang_col).count().collect()
     if not counts:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
-    rates = F.create_map(*(F.lit(x) for r in counts for x in (r[0], min(1.0, per_language / r[1]))))
+    # One row per language, as many as the model has.
+    rates = docs.sparkSession.createDataFrame([(r[0], min(1.0, per_language / r[1])) for r in counts], "label string, rate double")
     draw = F.pmod(F.xxhash64(F.col(key_col)), F.lit(1_000_003))
-    start = F.pmod(F.xxhash64(F.col(key_col), F.lit("start")), F.greatest(F.length(text_col) - excerpt, F.lit(1))) + 1
-    chosen = rows.where(draw < F.try_element_at(rates, F.col(lang_col)) * 1_000_003) \
-        .select(F.substring(F.col(text_col), start.cast("int"), F.lit(excerpt)), lang_col).collect()
+    chosen = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("label"), draw.alias("draw")) \
+        .join(F.broadcast(rates), "label").where("draw < rate * 1000003").select("text", "label").collect()
     chosen = sorted(tuple(r) for r in chosen if any(map(str.isalpha, r[0])))
     return train([t for t, _ in chosen], [x for _, x in chosen])
 
