@@ -101,13 +101,13 @@ def overlap_with_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str =
     marks = stored(reduce(DataFrame.unionByName, (runs(*s) for s in shapes)), "benchmark-fingerprints")
     known = small(marks.select("hash").distinct())
     hits = prints.select("id", "version", F.explode("hashes").alias("hash")).join(known, "hash", "left_semi")
-    # Stored, so that its measured size decides whether it goes to the texts or the texts are shuffled, once, to meet it.
     matched = stored(hits.distinct().join(small(marks), "hash")
                      .groupBy("id", "version", "entry").agg(F.collect_set("run").alias("runs"))
                      .join(items, "entry").groupBy("id", "version")
                      .agg(F.collect_list(F.struct("item", "words", "runs")).alias("hits")), "benchmark-matches")
     texts = rows.withColumn("version", F.xxhash64("text"))
-    judged = matched.join(texts, [F.equal_null(matched["id"], texts["id"]), matched["version"] == texts["version"]]) \
+    # Matches grow with the documents, so they are not broadcast: each text is shuffled once to meet its own.
+    judged = matched.hint("merge").join(texts, [F.equal_null(matched["id"], texts["id"]), matched["version"] == texts["version"]]) \
         .select(matched["id"], matched["version"], "hits", words(F.col("text")).alias("doc")) \
         .select("id", "version", F.expr(f"transform(hits, hit -> struct(hit.item as item, "
                                         f"{_extended('doc', 'hit', span)} as places))").alias("found"))
