@@ -8,6 +8,8 @@ rows, a file's cells or a region's list into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,17 @@ from cohortcast.operators.campaign import CampaignRun, union_all
 from cohortcast.operators.population import id_columns
 
 
+def _flags_by_member(*frames: DataFrame) -> DataFrame:
+    """One row per campaign_month and member_id with the boolean columns of all ``frames``, true where any row has true.
+
+    One aggregation takes the place of a chain of joins on the member: such
+    joins all run in the same task, and each keeps its own sorted rows there.
+    """
+    keys = ["campaign_month", "member_id"]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return rows.groupBy(*keys).agg(*[F.coalesce(F.max(c), F.lit(False)).alias(c) for c in rows.columns if c not in keys])
+
+
 # -- eligibility and the base -------------------------------------------------
 
 def exclusion_reasons(run: CampaignRun) -> DataFrame:
@@ -386,21 +399,17 @@ def population_unmatched(run: CampaignRun) -> DataFrame:
     member id has that canonical id (e.g. stored with a leading zero);
     otherwise not_a_member.
     """
-    spellings = run.tables.members.select(trim_ws("member_id").alias("key")).distinct()
-    keys = spellings.select(F.col("key").alias("member_id"), F.lit(True).alias("_key"))
-    canon = (spellings.select(canonical_id("key").alias("member_id")).where(F.col("member_id").isNotNull())
-             .distinct().select("member_id", F.lit(True).alias("_canon")))
-    frames = []
-    for rule in run.spec.regions:
-        targets = run.population(rule).select(run.runs.month_col().alias("campaign_month"), "member_id")
-        matched = run.matched(rule).select("campaign_month", "member_id")
-        lost = targets.join(matched, ["campaign_month", "member_id"], "left_anti")
-        flagged = lost.join(keys, "member_id", "left").join(canon, "member_id", "left")
-        reason = (F.when(F.col("_key"), "not_eligible").when(F.col("_canon"), "key_variant")
-                  .otherwise("not_a_member"))
-        frames.append(flagged.select("campaign_month", F.lit(rule.name).alias("region"), "member_id",
-                                     reason.alias("reason")))
-    return union_all(frames)
+    matched = [(F.col("region") == r.name).alias(f"m{i}") for i, r in enumerate(run.spec.regions)]
+    spellings = run.tables.members.select(trim_ws("member_id").alias("key")).select(F.inline(F.array(
+        F.struct(F.col("key").alias("member_id"), F.lit(True).alias("is_key"), F.lit(False).alias("is_canonical")),
+        F.struct(canonical_id("key").alias("member_id"), F.lit(False).alias("is_key"), F.lit(True).alias("is_canonical")))))
+    ids = _flags_by_member(run._in_every_month(run.targets), run.matched_all.select("campaign_month", "member_id", *matched),
+                           run._in_every_month(spellings.where(F.col("member_id").isNotNull())))
+    reason = (F.when(F.col("is_key"), "not_eligible").when(F.col("is_canonical"), "key_variant")
+              .otherwise("not_a_member"))
+    lost = run._region_array(lambda i, r: (F.col(f"t{i}") & ~F.col(f"m{i}")).alias("lost"))
+    return (ids.select("campaign_month", "member_id", reason.alias("reason"), F.explode(lost).alias("x")).where("x.lost")
+            .select("campaign_month", F.col("x.region").alias("region"), "member_id", "reason"))
 
 
 # -- signals and reminders -----------------------------------------------------
