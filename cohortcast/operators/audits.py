@@ -168,21 +168,20 @@ def both_channels(run: CampaignRun) -> DataFrame:
 
 def opted_out_on_paper(run: CampaignRun) -> DataFrame:
     """Paper entries that come only from the unread rule, flagged opted out, in base, eligible."""
-    opt = run.opt_outs.select(F.col("member_key").alias("member_id"), F.lit(True).alias("opted_out"))
-    frames = []
-    for rule in run.spec.regions:
-        only_unread = run.paper_list(rule).where(~F.col("from_cohort")).select("campaign_month", "region",
-                                                                               "member_id")
-        base = run.base(rule).select("campaign_month", "member_id", F.lit(True).alias("in_base"))
-        eligible = run.eligible(rule).select("campaign_month", F.col("member_key").alias("member_id"),
-                                             F.lit(True).alias("eligible"))
-        flagged = (only_unread.join(opt, "member_id", "left")
-                   .join(base, ["campaign_month", "member_id"], "left")
-                   .join(eligible, ["campaign_month", "member_id"], "left"))
-        frames.append(flagged.select("campaign_month", "region", "member_id",
-                                     *[F.coalesce(c, F.lit(False)).alias(c)
-                                       for c in ("opted_out", "in_base", "eligible")]))
-    return union_all(frames)
+    def by_region(name: str) -> list[Column]:
+        return [(F.col("region") == r.name).alias(f"{name}{i}") for i, r in enumerate(run.spec.regions)]
+
+    month = ["campaign_month", "member_id"]
+    eligible = [F.col(f"r{i}").isNotNull().alias(f"eligible{i}") for i in range(len(run.spec.regions))]
+    members = _flags_by_member(
+        run.paper_all.where(~F.col("from_cohort")).select(*month, *by_region("listed")),
+        run.base_all.select(*month, *by_region("base")),
+        run.eligible_wide.select("campaign_month", F.col("member_key").alias("member_id"), *eligible),
+        run._in_every_month(run.opt_outs.select(F.col("member_key").alias("member_id"), F.lit(True).alias("opted_out"))))
+    per_region = run._region_array(*[lambda i, r, c=c: F.col(f"{c}{i}").alias(c) for c in ("listed", "base", "eligible")])
+    return (members.select(*month, "opted_out", F.explode(per_region).alias("x")).where("x.listed")
+            .select("campaign_month", F.col("x.region").alias("region"), "member_id", "opted_out",
+                    F.col("x.base").alias("in_base"), F.col("x.eligible").alias("eligible")))
 
 
 def list_invariants(run: CampaignRun, lists: DataFrame | None = None) -> DataFrame:

@@ -27,3 +27,11 @@ def test_unmatched_targets_take_no_join_beyond_the_match(run):
     lost = {"Brussels": {7, 10, 11, 13}, "Wallonie": set(range(1, 21)) - {8, 20}}
     want = [(region, i, "key_variant" if i == 13 else "not_eligible") for region, ids in lost.items() for i in sorted(ids)]
     assert sorted((r.region, int(r.member_id), r.reason) for r in unmatched.collect()) == want
+
+
+def test_unread_only_letters_take_no_join_beyond_their_stages(run):
+    letters = audits.opted_out_on_paper(run)
+    assert joins(letters) <= joins(run.paper_all, run.base_all, run.eligible_wide)
+    assert sorted((r.region, int(r.member_id), r.opted_out, r.in_base, r.eligible) for r in letters.collect()) == [
+        ("Brussels", 4, True, False, True), ("Brussels", 14, False, True, True),
+        ("Wallonie", 4, True, False, False), ("Wallonie", 14, False, False, False)]
