@@ -75,9 +75,7 @@ def exclusion_reasons(run: CampaignRun) -> DataFrame:
 
 def missing_coverage(run: CampaignRun) -> DataFrame:
     """Per region: base size and base members whose chosen coverage code is NULL."""
-    frames = [run.base(r).select("campaign_month", F.lit(r.name).alias("region"), "coverage_code")
-              for r in run.spec.regions]
-    counts = (union_all(frames).groupBy("campaign_month", "region")
+    counts = (run.base_all.groupBy("campaign_month", "region")
               .agg(F.count(F.lit(1)).alias("base_members"),
                    F.count_if(F.col("coverage_code").isNull()).alias("without_code")))
     out = run.run_grid().join(counts, ["campaign_month", "region"], "left")
@@ -94,9 +92,7 @@ def _with_readers(run: CampaignRun, df: DataFrame) -> DataFrame:
 
 def reader_rate_by_province(run: CampaignRun) -> DataFrame:
     """Per region and province of the base: members, active readers, rate."""
-    frames = [run.base(r).select("campaign_month", F.lit(r.name).alias("region"), "member_id", "province")
-              for r in run.spec.regions]
-    flagged = _with_readers(run, union_all(frames))
+    flagged = _with_readers(run, run.base_all)
     out = (flagged.groupBy("campaign_month", "region", "province")
            .agg(F.count(F.lit(1)).alias("base_members"), F.count_if("is_reader").alias("readers")))
     return out.withColumn("rate", F.col("readers") / F.col("base_members"))
@@ -104,18 +100,14 @@ def reader_rate_by_province(run: CampaignRun) -> DataFrame:
 
 def cohort_sizes(run: CampaignRun) -> DataFrame:
     """Per region and birth month of the base (0 and NULL as their own groups): members."""
-    frames = [run.base(r).select("campaign_month", F.lit(r.name).alias("region"), "birth_month")
-              for r in run.spec.regions]
-    return (union_all(frames).groupBy("campaign_month", "region", "birth_month")
+    return (run.base_all.groupBy("campaign_month", "region", "birth_month")
             .agg(F.count(F.lit(1)).alias("base_members")))
 
 
 def reach_by_age_band(run: CampaignRun) -> DataFrame:
     """Per region and ten-year age band: base, cohort, eBox and no-eBox members."""
     cal = run.runs.first
-    frames = [run.base(r).select("campaign_month", F.lit(r.name).alias("region"), "member_id",
-                                 "birth_ymd", "birth_month") for r in run.spec.regions]
-    base = _with_readers(run, union_all(frames))
+    base = _with_readers(run, run.base_all)
     age = F.lit(cal.as_of.year) - F.floor(F.col("birth_ymd") / 10000)
     band = (F.floor(age / 10) * 10).cast("int")
     in_cohort = F.col("birth_month") == F.lit(cal.data_month_number)
@@ -160,10 +152,8 @@ def lookback_scenarios(run: CampaignRun, lookbacks: list[int]) -> DataFrame:
 
 def both_channels(run: CampaignRun) -> DataFrame:
     """Members on both the eBox and the paper list of the same region."""
-    frames = [run.ebox_list(r).join(run.paper_list(r).select("campaign_month", "member_id"),
-                                    ["campaign_month", "member_id"], "left_semi")
-              for r in run.spec.regions]
-    return union_all(frames).select("campaign_month", "region", "member_id")
+    keys = ["campaign_month", "region", "member_id"]
+    return run.cohort_all.where(F.col("is_reader")).select(*keys).join(run.paper_all.select(*keys), keys, "left_semi")
 
 
 def opted_out_on_paper(run: CampaignRun) -> DataFrame:
@@ -230,8 +220,7 @@ def paper_sample(run: CampaignRun, seed: int = 7, fraction: float = 0.01) -> Dat
     times the expected k-th key) are ranked, so a region's list is never
     sorted in one task; if the bound happens to leave too few, it widens.
     """
-    frames = [run.paper_list(r).select("region", "member_id") for r in run.spec.regions]
-    lists = union_all(frames).withColumn("_key", F.xxhash64(F.lit(seed), "member_id"))
+    lists = run.paper_all.select("region", "member_id").withColumn("_key", F.xxhash64(F.lit(seed), "member_id"))
     # Map the signed hash onto [0, 1).
     lists = lists.withColumn("_u", (F.col("_key").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64))
     sizes = lists.groupBy("region").agg(F.count(F.lit(1)).alias("_n"))

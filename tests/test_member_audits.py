@@ -35,3 +35,10 @@ def test_unread_only_letters_take_no_join_beyond_their_stages(run):
     assert sorted((r.region, int(r.member_id), r.opted_out, r.in_base, r.eligible) for r in letters.collect()) == [
         ("Brussels", 4, True, False, True), ("Brussels", 14, False, True, True),
         ("Wallonie", 4, True, False, False), ("Wallonie", 14, False, False, False)]
+
+
+def test_audits_of_all_regions_build_the_shared_stages_once(run):
+    for audit in (audits.missing_coverage, audits.reader_rate_by_province, audits.cohort_sizes, audits.reach_by_age_band):
+        assert joins(audit(run)) <= joins(run.base_all) + 1
+    assert joins(audits.both_channels(run)) <= joins(run.cohort_all, run.paper_all) + 1
+    assert joins(audits.paper_sample(run)) <= joins(run.paper_all, run.paper_all) + 1
